@@ -1,0 +1,60 @@
+"""Keyed upserts into a Parquet table, one micro-batch at a time.
+
+The table is partitioned by a hash bucket of its key.  A batch rewrites only
+the buckets its rows fall in: the stored rows of those buckets are merged
+with the batch by a caller-supplied rule, the merged rows are checkpointed
+to the shared folder (cutting their lineage to the files about to be
+replaced), and the buckets are swapped in with dynamic partition overwrite.
+A batch replayed after a restart reruns the same merge, so with an
+idempotent rule it changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_buckets(batch: DataFrame, table_path: str, keys: Sequence[str],
+                   merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``table_path``.
+
+    ``merge`` receives the stored rows of the touched buckets appended to the
+    batch rows (same columns) and returns the rows to keep.
+    """
+    spark = batch.sparkSession
+    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    stored = read_if_present(spark, table_path)
+    if stored is not None:
+        # At most ``buckets`` distinct values: a bounded broadcast.
+        touched = F.broadcast(incoming.select(BUCKET).distinct())
+        rows = stored.join(touched, on=BUCKET, how="left_semi").unionByName(incoming)
+    else:
+        rows = incoming
+    merged = merge(rows).checkpoint()
+    (merged.repartition(BUCKET)
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET)
+     .parquet(table_path))
+
+
+def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained table without its bucket column."""
+    return spark.read.parquet(table_path).drop(BUCKET)
