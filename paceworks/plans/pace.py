@@ -73,22 +73,7 @@ def credited_profile(agent: Column, company: Column, commission: Column) -> Colu
             .otherwise(F.coalesce(agent, company))
 
 
-def build_booked_ledger(snapshots: DataFrame, market_segments: DataFrame,
-                        rate_commissions: DataFrame, property_map: DataFrame) -> DataFrame:
-    """Room nights and revenue on the books per snapshot day, resort, stay day,
-    server, credited profile and market group."""
-    df = _with_lookups(snapshots, market_segments=market_segments,
-                       rate_commissions=rate_commissions, property_map=property_map)
-    return (df.select(F.col("business_date"), F.col("resort"),
-                      F.col("considered_date").alias("stay_date"), F.col("server"),
-                      credited_profile(F.col("agent_id"), F.col("company_id"),
-                                       F.col("_commission")).alias("profile_id"),
-                      F.coalesce(F.col("_seg_group"), F.lit(labels.DEFAULT_MARKET_GROUP))
-                       .alias("market_group"),
-                      "stay_rooms", "total_revenue")
-              .groupBy(*LEDGER_KEYS)
-              .agg(F.sum("stay_rooms").alias("rns"),
-                   F.sum("total_revenue").cast(MONEY_SUM).alias("total_rev")))
+CLASS_COLUMNS = ["rev_class", "rev_class_desc", "sub_rev_class"]
 
 
 def eligible_revenue_class(rev_class: Column, desc: Column, sub_class: Column) -> Column:
@@ -99,57 +84,97 @@ def eligible_revenue_class(rev_class: Column, desc: Column, sub_class: Column) -
             & ~sub_class.isin(list(labels.EXCLUDED_SUB_REVENUE_CLASSES)))
 
 
+def _null(type_name: str) -> Column:
+    return F.lit(None).cast(type_name)
+
+
+def build_ledgers(market_segments: DataFrame, rate_commissions: DataFrame, property_map: DataFrame,
+                  *, snapshots: DataFrame | None = None, stay_stats: DataFrame | None = None,
+                  postings: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Daily ledgers per credited profile, booked and actual, in one pass.
+
+    * booked (``part`` NULL): room nights and revenue on the books per
+      snapshot day, resort, stay day, server, credited profile and market
+      group;
+    * actual part 1: stayed room nights (rows with a room class), revenue 0;
+    * actual part 2: posted revenue before ``as_of`` per revenue class,
+      room nights 0.  The revenue of an excluded or unclassified class is
+      NULL, not 0, so the group still shows.
+
+    Actual rows are known the day after the stay.  The sources are
+    appended first, so the mapping sheets are joined, and the rows
+    aggregated, once for all three.
+    """
+    def shape(df: DataFrame, ledger: str, part: int | None, business_date: Column, stay_date: Column,
+              market_code: Column, own_group: Column, classes: list[Column], rooms: Column,
+              amount: Column) -> DataFrame:
+        return df.select(F.lit(ledger).alias("ledger"), F.lit(part).cast("int").alias("part"),
+                         business_date.alias("business_date"), F.col("resort"),
+                         stay_date.alias("stay_date"), market_code.alias("market_code"),
+                         own_group.alias("own_group"), "rate_code", "agent_id", "company_id",
+                         *[c.alias(n) for c, n in zip(classes, CLASS_COLUMNS)],
+                         rooms.alias("rooms"), amount.alias("amount"))
+
+    no_classes = [_null("string")] * 3
+    parts = []
+    if snapshots is not None:
+        parts.append(shape(snapshots, "booked", None, F.col("business_date"), F.col("considered_date"),
+                           F.col("market_code"), _null("string"), no_classes, F.col("stay_rooms"),
+                           F.col("total_revenue")))
+    if stay_stats is not None:
+        stays = stay_stats.filter(F.col("room_class_group").isNotNull())
+        parts.append(shape(stays, "actual", 1, F.date_add("reservation_date", 1), F.col("reservation_date"),
+                           _null("string"), F.col("market_group"), no_classes, F.col("stay_rooms"),
+                           _null("decimal(20,4)")))
+    if postings is not None:
+        posted = postings.filter(F.col("trx_date") < F.lit(as_of))
+        parts.append(shape(posted, "actual", 2, F.date_add("trx_date", 1), F.col("trx_date"),
+                           F.col("market_code"), _null("string"), [F.col(c) for c in CLASS_COLUMNS],
+                           _null("bigint"), F.col("net_amount")))
+    rows = parts[0]
+    for other in parts[1:]:
+        rows = rows.unionByName(other)
+
+    looked_up = _with_lookups(rows, market_segments=market_segments,
+                              rate_commissions=rate_commissions, property_map=property_map)
+    group = F.coalesce(F.when(F.col("part") == 1, F.col("own_group")).otherwise(F.col("_seg_group")),
+                       F.lit(labels.DEFAULT_MARKET_GROUP))
+    keyed = looked_up.select(
+        "ledger", "part", "business_date", "resort", "stay_date", "server",
+        credited_profile(F.col("agent_id"), F.col("company_id"), F.col("_commission")).alias("profile_id"),
+        group.alias("market_group"), *CLASS_COLUMNS, "rooms", "amount")
+    eligible = eligible_revenue_class(*[F.col(c) for c in CLASS_COLUMNS])
+    part = F.col("part")
+    return (keyed.groupBy("ledger", "part", *LEDGER_KEYS, *CLASS_COLUMNS)
+            .agg(F.when(part == 2, F.lit(0).cast("bigint")).otherwise(F.sum("rooms")).alias("rns"),
+                 F.when(part == 1, F.lit(0).cast(MONEY_SUM))
+                  .when(part == 2, F.when(eligible, F.sum("amount").cast(MONEY_SUM)))
+                  .otherwise(F.sum("amount").cast(MONEY_SUM)).alias("total_rev")))
+
+
+def build_booked_ledger(snapshots: DataFrame, market_segments: DataFrame,
+                        rate_commissions: DataFrame, property_map: DataFrame) -> DataFrame:
+    """Room nights and revenue on the books per snapshot day, resort, stay day,
+    server, credited profile and market group."""
+    return build_ledgers(market_segments, rate_commissions, property_map, snapshots=snapshots) \
+        .select(*LEDGER_KEYS, "rns", "total_rev")
+
+
 def build_actuals_ledger(stay_stats: DataFrame, postings: DataFrame, market_segments: DataFrame,
                          rate_commissions: DataFrame, property_map: DataFrame,
                          as_of: dt.date) -> DataFrame:
     """Stayed room nights (part 1) and eligible posted revenue (part 2) per
-    stay day, known the day after the stay.
-
-    Postings from ``as_of`` on are not yet final and are left out.  The
-    revenue of an excluded or unclassified posting group is NULL, not 0, so
-    the group still shows.
-    """
-    class_cols = ["rev_class", "rev_class_desc", "sub_rev_class"]
-    stays = _with_lookups(stay_stats.filter(F.col("room_class_group").isNotNull()),
-                          market_segments=None, rate_commissions=rate_commissions,
-                          property_map=property_map)
-    nights = (stays.select(F.date_add("reservation_date", 1).alias("business_date"),
-                           "resort", F.col("reservation_date").alias("stay_date"), "server",
-                           credited_profile(F.col("agent_id"), F.col("company_id"),
-                                            F.col("_commission")).alias("profile_id"),
-                           F.coalesce(F.col("market_group"), F.lit(labels.DEFAULT_MARKET_GROUP))
-                            .alias("market_group"),
-                           "stay_rooms")
-              .groupBy(*LEDGER_KEYS)
-              .agg(F.sum("stay_rooms").alias("rns"))
-              .select(F.lit(1).alias("part"), *LEDGER_KEYS,
-                      *[F.lit(None).cast("string").alias(c) for c in class_cols],
-                      "rns", F.lit(0).cast(MONEY_SUM).alias("total_rev")))
-
-    posted = _with_lookups(postings.filter(F.col("trx_date") < F.lit(as_of)),
-                           market_segments=market_segments, rate_commissions=rate_commissions,
-                           property_map=property_map)
-    eligible = eligible_revenue_class(F.col("rev_class"), F.col("rev_class_desc"),
-                                      F.col("sub_rev_class"))
-    revenue = (posted.select(F.date_add("trx_date", 1).alias("business_date"), "resort",
-                             F.col("trx_date").alias("stay_date"), "server",
-                             credited_profile(F.col("agent_id"), F.col("company_id"),
-                                              F.col("_commission")).alias("profile_id"),
-                             F.coalesce(F.col("_seg_group"), F.lit(labels.DEFAULT_MARKET_GROUP))
-                              .alias("market_group"),
-                             *class_cols, F.when(eligible, F.col("net_amount")).alias("net_amount"))
-               .groupBy(*LEDGER_KEYS, *class_cols)
-               .agg(F.sum("net_amount").cast(MONEY_SUM).alias("total_rev"))
-               .select(F.lit(2).alias("part"), *LEDGER_KEYS, *class_cols,
-                       F.lit(0).cast("bigint").alias("rns"), "total_rev"))
-    return nights.unionByName(revenue)
+    stay day, known the day after the stay."""
+    return build_ledgers(market_segments, rate_commissions, property_map, stay_stats=stay_stats,
+                         postings=postings, as_of=as_of) \
+        .select("part", *LEDGER_KEYS, *CLASS_COLUMNS, "rns", "total_rev")
 
 
 # --------------------------------------------------------------------------
 # Credit to accounts and sales owners
 
 
-def build_owner_credit(booked: DataFrame, actuals: DataFrame, profile_owners: DataFrame) -> DataFrame:
+def build_owner_credit(ledgers: DataFrame, profile_owners: DataFrame, aggregate: bool = True) -> DataFrame:
     """Credit ledger rows to an account and up to two sales owners.
 
     Rows with zero nights and zero revenue are dropped (a NULL keeps them).
@@ -158,12 +183,11 @@ def build_owner_credit(booked: DataFrame, actuals: DataFrame, profile_owners: Da
     profile value, which beats the default.  Every matching mapping row
     yields a copy.  Owner 1 gets the measures times ratio 1 (default 1);
     owner 2, when a second sales group exists, times ratio 2.  Measures stay
-    exact decimals (``CREDITED``).
+    exact decimals (``CREDITED``).  ``ledgers`` has a ``ledger`` column
+    (booked or actual).  With ``aggregate`` False the credited rows are
+    returned unsummed, for callers that aggregate them further anyway.
     """
-    cols = [*LEDGER_KEYS, "rns", "total_rev"]
-    rows = (booked.select(F.lit("booked").alias("ledger"), *cols)
-            .unionByName(actuals.select(F.lit("actual").alias("ledger"), *cols))
-            .filter(~F.coalesce((F.col("rns") == 0) & (F.col("total_rev") == 0), F.lit(False))))
+    rows = ledgers.filter(~F.coalesce((F.col("rns") == 0) & (F.col("total_rev") == 0), F.lit(False)))
 
     fields = ["master_account", "sg1", "sic1", "r1", "sg2", "sic2", "r2"]
     by_profile = profile_owners.select(F.col("server").alias("_p_server"),
@@ -200,19 +224,21 @@ def build_owner_credit(booked: DataFrame, actuals: DataFrame, profile_owners: Da
     second_group = pick("sg2")
     second = F.when(second_group.isNotNull(), owner(second_group, pick("sic2"), pick("r2")))
     owners = F.filter(F.array(first, second), lambda o: o.isNotNull())
-    return (joined
-            .select("ledger", "business_date", "resort", "stay_date",
-                    F.coalesce(F.col("_p_master_account"), F.lit(labels.NO_ACCOUNT)).alias("account"),
-                    F.explode(owners).alias("_owner"))
-            .select("ledger", "business_date", "resort", "stay_date", "account",
-                    "_owner.sale_group", "_owner.sic", "_owner.rns", "_owner.total_rev")
-            .groupBy("ledger", "business_date", "resort", "stay_date", "account", "sale_group", "sic")
+    credited = (joined
+                .select("ledger", "business_date", "resort", "stay_date",
+                        F.coalesce(F.col("_p_master_account"), F.lit(labels.NO_ACCOUNT)).alias("account"),
+                        F.explode(owners).alias("_owner"))
+                .select("ledger", "business_date", "resort", "stay_date", "account",
+                        "_owner.sale_group", "_owner.sic", "_owner.rns", "_owner.total_rev"))
+    if not aggregate:
+        return credited
+    return (credited.groupBy("ledger", "business_date", "resort", "stay_date", "account", "sale_group", "sic")
             .agg(F.sum("rns").cast(CREDITED).alias("rns"),
                  F.sum("total_rev").cast(CREDITED).alias("total_rev")))
 
 
 def credited_ledgers(sources: dict[str, DataFrame], params: PaceParams,
-                     snapshot_dates: list[dt.date] | None = None) -> DataFrame:
+                     snapshot_dates: list[dt.date] | None = None, aggregate: bool = True) -> DataFrame:
     """Booked and actual ledgers credited to owners, from the raw sources.
 
     ``snapshot_dates`` limits the booked snapshots read to the cutoffs a
@@ -221,12 +247,11 @@ def credited_ledgers(sources: dict[str, DataFrame], params: PaceParams,
     snapshots = sources["booked_snapshots"]
     if snapshot_dates is not None:
         snapshots = snapshots.filter(F.col("business_date").isin(snapshot_dates))
-    booked = build_booked_ledger(snapshots, sources["market_segments"],
-                                 sources["rate_commissions"], sources["property_map"])
-    actuals = build_actuals_ledger(sources["stay_stats"], sources["ledger_postings"],
-                                   sources["market_segments"], sources["rate_commissions"],
-                                   sources["property_map"], params.as_of)
-    return build_owner_credit(booked, actuals, sources["profile_owners"])
+    ledgers = build_ledgers(sources["market_segments"], sources["rate_commissions"],
+                            sources["property_map"], snapshots=snapshots,
+                            stay_stats=sources["stay_stats"], postings=sources["ledger_postings"],
+                            as_of=params.as_of)
+    return build_owner_credit(ledgers, sources["profile_owners"], aggregate)
 
 
 # --------------------------------------------------------------------------
@@ -451,7 +476,7 @@ def pace_date_grid(spark: SparkSession, source_dir: str,
 def _lens_job(spark: SparkSession, source_dir: str, params: PaceParams,
               lenses: list[Lens]) -> DataFrame:
     credit = credited_ledgers(_pace_sources(spark, source_dir), params,
-                              snapshot_dates=_cutoffs(params, lenses))
+                              snapshot_dates=_cutoffs(params, lenses), aggregate=False)
     return build_lens_positions(credit, params, lenses)
 
 
@@ -527,7 +552,7 @@ def department_revenue_for(sources: dict[str, DataFrame], budget_sheet: DataFram
                            params: PaceParams, business_dates: list[dt.date] | None = None) -> DataFrame:
     """Department revenue and budget for some or all of the business dates."""
     dates = business_dates or params.business_dates
-    credit = credited_ledgers(sources, params, snapshot_dates=sorted(set(dates)))
+    credit = credited_ledgers(sources, params, snapshot_dates=sorted(set(dates)), aggregate=False)
     position = build_position(build_lens_positions(credit, params, [CURRENT], dates))
     alignment = build_budget_alignment(build_budget_unpivot(budget_sheet), params, dates)
     return build_department_revenue(position, alignment,

@@ -2,9 +2,9 @@
 
 A source lives at ``<source_dir>/<name>.parquet`` (a file or a folder of
 part files).  Reading checks the stored column names against the declared
-schema first, so a missing column fails the load; the scan itself then uses
-the declared schema, which lets Spark prune columns and push filters into
-the Parquet reader.
+schema, so a missing column fails the load, and projects the declared
+columns with their declared types; Spark still prunes unused columns and
+pushes filters into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceworks.sources.schemas import SCHEMAS
 
@@ -24,11 +25,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     schema = SCHEMAS[name]
     path = table_path(source_dir, name)
-    stored = {f.name.lower() for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(path)
+    stored = {f.name.lower(): f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in stored]
     if missing:
         raise ValueError(f"{name} at {path} lacks declared columns: {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    return df.select(*[
+        (F.col(f.name) if stored[f.name.lower()] == f.dataType else F.col(f.name).cast(f.dataType))
+        .alias(f.name) for f in schema.fields])
 
 
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:

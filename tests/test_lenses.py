@@ -88,6 +88,10 @@ def test_grid_bounds():
     assert params.stay_end == D(2024, 9, 30)
 
 
+def _booked(df):
+    return df.withColumn("ledger", F.lit("booked"))
+
+
 def test_drop_zero_rows_keeps_null_revenue(spark):
     cols = ["business_date", "resort", "stay_date", "server", "profile_id", "market_group", "rns", "total_rev"]
     schema = ("business_date date, resort string, stay_date date, server string, profile_id bigint, "
@@ -96,12 +100,11 @@ def test_drop_zero_rows_keeps_null_revenue(spark):
         (D(2024, 3, 15), "R1", D(2024, 3, 20), "S", 1, "G", 0, Decimal(0)),
         (D(2024, 3, 15), "R1", D(2024, 3, 21), "S", 1, "G", 0, None),
     ], schema)
-    empty = spark.createDataFrame([], schema)
     owners = spark.createDataFrame([], "server string, profile_id bigint, segment string, master_account string, "
                                    "sg1 string, sic1 string, r1 decimal(7,6), sg2 string, sic2 string, "
                                    "r2 decimal(7,6), sg1_mg string, sic1_mg string, r1_mg decimal(7,6), "
                                    "sg2_mg string, sic2_mg string, r2_mg decimal(7,6)")
-    out = pace.build_owner_credit(booked.select(*cols), empty.select(*cols), owners).collect()
+    out = pace.build_owner_credit(_booked(booked.select(*cols)), owners).collect()
     assert [r["stay_date"] for r in out] == [D(2024, 3, 21)]
     assert out[0]["account"] == "NO PROFILE" and out[0]["sale_group"] == "NO SIC" and out[0]["sic"] == "NO-SIC"
 
@@ -110,20 +113,19 @@ def test_credit_split_and_repeated_mapping(spark):
     schema = ("business_date date, resort string, stay_date date, server string, profile_id bigint, "
               "market_group string, rns bigint, total_rev decimal(38,4)")
     booked = spark.createDataFrame([(D(2024, 3, 15), "R1", D(2024, 3, 20), "S", 7, "G", 1, Decimal(100))], schema)
-    empty = spark.createDataFrame([], schema)
     owner_schema = ("server string, profile_id bigint, segment string, master_account string, sg1 string, "
                     "sic1 string, r1 decimal(7,6), sg2 string, sic2 string, r2 decimal(7,6), sg1_mg string, "
                     "sic1_mg string, r1_mg decimal(7,6), sg2_mg string, sic2_mg string, r2_mg decimal(7,6)")
     split = spark.createDataFrame([("S", 7, "X", "A", "G1", "P1", Decimal("0.7"), "G2", "P2", Decimal("0.3"),
                                     None, None, None, None, None, None)], owner_schema)
-    out = {r["sale_group"]: r["total_rev"] for r in pace.build_owner_credit(booked, empty, split).collect()}
+    out = {r["sale_group"]: r["total_rev"] for r in pace.build_owner_credit(_booked(booked), split).collect()}
     assert out == {"G1": Decimal(70), "G2": Decimal(30)}
     no_ratio = spark.createDataFrame([("S", 7, "X", "A", "G1", "P1", Decimal("0.7"), "G2", "P2", None,
                                        None, None, None, None, None, None)], owner_schema)
-    out = {r["sale_group"]: r["total_rev"] for r in pace.build_owner_credit(booked, empty, no_ratio).collect()}
+    out = {r["sale_group"]: r["total_rev"] for r in pace.build_owner_credit(_booked(booked), no_ratio).collect()}
     assert out == {"G1": Decimal(70), "G2": None}
     # Two mapping rows for the profile, each with ratio 1: the revenue counts twice.
     twice = spark.createDataFrame([("S", 7, s, "A", "G1", "P1", Decimal(1), None, None, None,
                                     None, None, None, None, None, None) for s in ("X", "Y")], owner_schema)
-    out = pace.build_owner_credit(booked, empty, twice).collect()
+    out = pace.build_owner_credit(_booked(booked), twice).collect()
     assert [r["total_rev"] for r in out] == [Decimal(200)]
