@@ -19,6 +19,7 @@ only in the published columns, so results do not depend on summation order.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from paceworks.functions import labels
 from paceworks.functions.dates import month_index, month_label
+from paceworks.functions.rules import classify
 from paceworks.operators.lenses import (CURRENT, DAY_AGO, LAST_YEAR, MONTH_START, WEEK_AGO,
                                         Lens, lens_positions)
 from paceworks.operators.quality import split_quarantine
@@ -380,16 +382,23 @@ def build_horizon_labels(spark: SparkSession, params: PaceParams) -> DataFrame:
                       F.month("stay_date").cast("bigint").alias("month"))
               .filter(F.col("year") >= params.report_year_floor)
               .distinct())
-    by, bm = F.year("business_date"), F.month("business_date")
     y, m = F.col("year"), F.col("month")
-    horizon = (F.when(month_index(y, m) < month_index(by, bm), F.lit("Last months"))
-               .when(((y == by) & m.between(bm, bm + 3)) | ((y == by + 1) & (bm - m > 8)),
-                     F.lit("Current & next 3 months"))
-               .otherwise(F.lit("Next months")))
-    return months.select("business_date", "year", "month", horizon.alias("type"),
+    return months.select("business_date", "year", "month",
+                         horizon_bucket(F.col("business_date"), y, m).alias("type"),
                          month_label(y, m).alias("month_type"))
 
 
+def horizon_bucket(business_date: Column, year: Column, month: Column) -> Column:
+    """Stay month before the business month, within it or the three after
+    (a stay month next year counts when the business month is 9 or more
+    months later in the year), or further ahead."""
+    by, bm = F.year(business_date), F.month(business_date)
+    return (F.when(month_index(year, month) < month_index(by, bm), F.lit("Last months"))
+            .when(((year == by) & month.between(bm, bm + 3)) | ((year == by + 1) & (bm - month > 8)),
+                  F.lit("Current & next 3 months"))
+            .otherwise(F.lit("Next months")))
+
+
 def build_department_resorts(property_map: DataFrame) -> DataFrame:
     """Resort codes of the sales departments the pace report covers."""
     return (property_map
@@ -430,6 +439,145 @@ def build_department_revenue(position: DataFrame, alignment: DataFrame, departme
                  F.coalesce(F.sum("budget").cast("double"), F.lit(0.0)).alias("budget")))
 
 
+# --------------------------------------------------------------------------
+# The full pace frame and the published report
+
+WIDE_KEYS = ["business_date", "year", "month", "type", "month_type", *REPORT_KEYS]
+# Measures of the full frame, in published order, with whether the value is
+# revenue reported in millions.
+FACT_MEASURES = [("rns", False), ("trev", True), ("rns_stly", False), ("trev_stly", True),
+                 ("pu_rns_d", False), ("pu_trev_d", True), ("pu_rns_w", False), ("pu_trev_w", True),
+                 ("pu_rns_m", False), ("pu_trev_m", True)]
+BUDGET_MEASURES = ["bg_dt_rns", "bg_dt_trev", "bg_ds_rns", "bg_ds_trev"]
+RUN_RATES = ["ds_rns_d", "ds_trev_d", "require_rns", "require_trev"]
+ALL_LENSES = [CURRENT, LAST_YEAR, DAY_AGO, WEEK_AGO, MONTH_START]
+
+
+def report_window(params: PaceParams) -> PaceParams:
+    """The parameters with stay dates starting no earlier than the first
+    reported year, so stays the report drops are never read or expanded."""
+    floor = dt.date(params.report_year_floor, 1, 1)
+    return dataclasses.replace(params, stay_start=max(params.stay_start, floor))
+
+
+def department_credit(credit: DataFrame, departments: DataFrame) -> DataFrame:
+    """Credited rows of the covered departments' resorts, the merged-away
+    resort then reported under its target.
+
+    The department test sees the resort before the merge.  The department
+    list comes from the fixed-size property sheet, so the semi join is
+    broadcast by Spark's size check.
+    """
+    allowed = departments.select(F.col("property_code").alias("resort"))
+    return (credit.join(allowed, on="resort", how="left_semi")
+            .withColumn("resort", merged_resort(F.col("resort"))))
+
+
+FACT_SOURCES = ("booked_snapshots", "stay_stats", "ledger_postings")
+
+
+def department_sources(sources: dict[str, DataFrame], departments: DataFrame) -> dict[str, DataFrame]:
+    """The sources with fact rows narrowed to the covered departments' resorts.
+
+    Crediting keeps each row's resort, so narrowing at the scan gives the
+    same report while every later join, explode and shuffle sees only the
+    covered resorts.
+    """
+    allowed = departments.select(F.col("property_code").alias("resort"))
+    return {**sources, **{name: sources[name].join(allowed, on="resort", how="left_semi")
+                          for name in FACT_SOURCES}}
+
+
+def build_pace_wide(positions: DataFrame, alignment: DataFrame, departments: DataFrame,
+                    params: PaceParams) -> DataFrame:
+    """Every pace measure per business date, stay month, resort and owner.
+
+    ``positions`` holds the five lens sums of the department rows (resorts
+    already merged); ``alignment`` the budgets per business date.  The two
+    are appended and summed once, so a key seen by any lens or any budget
+    keeps a row, its other measures 0.  Pickups are the current position
+    minus the position a day, a week and the month start ago.  Revenue
+    facts are in millions; budgets are already.  Run rates spread the
+    budget sold this month over the business month's days, and the whole
+    stay-month budget over the days left to the stay month's end (NULL on
+    its last day).
+    """
+    zero = F.lit(0).cast(CREDITED)
+
+    def lens_sum(measure: str, lens: str) -> Column:
+        return F.coalesce(F.col(f"{measure}_{lens}"), zero)
+
+    def pickup(measure: str, lens: str) -> Column:
+        return lens_sum(measure, "cur") - lens_sum(measure, lens)
+
+    no_budget = [F.lit(None).cast(MONEY_SUM).alias(b) for b in BUDGET_MEASURES]
+    facts = positions.select(
+        *PACE_KEYS,
+        lens_sum("rns", "cur").alias("rns"), lens_sum("total_rev", "cur").alias("trev"),
+        lens_sum("rns", "ly").alias("rns_stly"), lens_sum("total_rev", "ly").alias("trev_stly"),
+        pickup("rns", "d").alias("pu_rns_d"), pickup("total_rev", "d").alias("pu_trev_d"),
+        pickup("rns", "w").alias("pu_rns_w"), pickup("total_rev", "w").alias("pu_trev_w"),
+        pickup("rns", "m").alias("pu_rns_m"), pickup("total_rev", "m").alias("pu_trev_m"),
+        *no_budget)
+    budget = (department_credit(alignment, departments)
+              .select(*PACE_KEYS, *[F.lit(None).cast(CREDITED).alias(m) for m, _ in FACT_MEASURES],
+                      *BUDGET_MEASURES))
+    sums = (facts.unionByName(budget)
+            .filter(F.col("year") >= params.report_year_floor)
+            .groupBy(*PACE_KEYS)
+            .agg(*[F.sum(m).alias(m) for m, _ in FACT_MEASURES],
+                 *[F.sum(b).alias(b) for b in BUDGET_MEASURES]))
+
+    unit = F.lit(float(params.money_unit))
+
+    def published(measure: str, millions: bool) -> Column:
+        value = F.coalesce(F.col(measure).cast("double"), F.lit(0.0))
+        return (value / unit if millions else value).alias(measure)
+
+    month_days = F.dayofmonth(F.last_day("business_date")).cast("double")
+    stay_end = F.last_day(F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1)))
+    days_left = F.datediff(stay_end, F.col("business_date")).cast("double")
+
+    def per_day(budget_col: str, days: Column) -> Column:
+        return F.when(days != 0, F.coalesce(F.col(budget_col).cast("double"), F.lit(0.0)) / days)
+
+    y, m = F.col("year"), F.col("month")
+    return sums.select(
+        "business_date", "year", "month",
+        horizon_bucket(F.col("business_date"), y, m).alias("type"),
+        month_label(y, m).alias("month_type"), *REPORT_KEYS,
+        *[published(m, millions) for m, millions in FACT_MEASURES],
+        *[published(b, False) for b in BUDGET_MEASURES],
+        per_day("bg_ds_rns", month_days).alias("ds_rns_d"),
+        per_day("bg_ds_trev", month_days).alias("ds_trev_d"),
+        per_day("bg_dt_rns", days_left).alias("require_rns"),
+        per_day("bg_dt_trev", days_left).alias("require_trev"))
+
+
+REPORT_COLUMNS = ["business_date", "month_type", "channels", "total_rev", "budget", "resort",
+                  "property_name", "sale_group", "sic", "year", "month", "destination"]
+
+
+def build_pace_report(wide: DataFrame, property_map: DataFrame) -> DataFrame:
+    """The published pace report: revenue in millions and stay-month budget
+    per account (``channels``) with the property's name and destination.
+
+    The name comes from the property sheet's distinct rows, less the
+    merged-away codes; a code listed with two different rows reports twice.
+    """
+    merged_away = list(labels.RESORT_MERGES)
+    names = (property_map
+             .filter(~F.col("property_code").isin(merged_away))
+             .select("property_code", "region", "brand", "full_name", "short_name", "new_region", "pkd")
+             .distinct()
+             .select(F.col("property_code").alias("_code"), F.col("full_name").alias("property_name")))
+    joined = wide.join(names, wide["resort"] == names["_code"], "left")
+    return joined.select("business_date", "month_type", F.col("account").alias("channels"),
+                         F.col("trev").alias("total_rev"), F.col("bg_dt_trev").alias("budget"),
+                         "resort", "property_name", "sale_group", "sic", "year", "month",
+                         classify(F.col("property_name"), labels.DESTINATION_RULES).alias("destination"))
+
+
 # --------------------------------------------------------------------------
 # Jobs
 
@@ -552,11 +700,13 @@ def department_revenue_for(sources: dict[str, DataFrame], budget_sheet: DataFram
                            params: PaceParams, business_dates: list[dt.date] | None = None) -> DataFrame:
     """Department revenue and budget for some or all of the business dates."""
     dates = business_dates or params.business_dates
-    credit = credited_ledgers(sources, params, snapshot_dates=sorted(set(dates)), aggregate=False)
-    position = build_position(build_lens_positions(credit, params, [CURRENT], dates))
-    alignment = build_budget_alignment(build_budget_unpivot(budget_sheet), params, dates)
-    return build_department_revenue(position, alignment,
-                                    build_department_resorts(sources["property_map"]), params)
+    window = report_window(params)
+    departments = build_department_resorts(sources["property_map"])
+    credit = credited_ledgers(department_sources(sources, departments), window,
+                              snapshot_dates=sorted(set(dates)), aggregate=False)
+    position = build_position(build_lens_positions(credit, window, [CURRENT], dates))
+    alignment = build_budget_alignment(build_budget_unpivot(budget_sheet), window, dates)
+    return build_department_revenue(position, alignment, departments, window)
 
 
 def pace_department_revenue(spark: SparkSession, source_dir: str,
@@ -566,6 +716,34 @@ def pace_department_revenue(spark: SparkSession, source_dir: str,
                                   read_table(spark, source_dir, "budget_sheet"), params)
 
 
+def pace_wide_for(sources: dict[str, DataFrame], budget_sheet: DataFrame,
+                  params: PaceParams) -> DataFrame:
+    """The full pace frame from the raw sources."""
+    window = report_window(params)
+    departments = build_department_resorts(sources["property_map"])
+    credit = credited_ledgers(department_sources(sources, departments), window, snapshot_dates=_cutoffs(window, ALL_LENSES),
+                              aggregate=False)
+    positions = build_lens_positions(department_credit(credit, departments), window, ALL_LENSES)
+    alignment = build_budget_alignment(build_budget_unpivot(budget_sheet), window)
+    return build_pace_wide(positions, alignment, departments, window)
+
+
+def sales_pace_wide(spark: SparkSession, source_dir: str,
+                    params: PaceParams = PaceParams()) -> DataFrame:
+    """Position, last year, pickups, budgets and run rates, nights and revenue,
+    per business date, stay month, resort, account and owner."""
+    return pace_wide_for(_pace_sources(spark, source_dir),
+                         read_table(spark, source_dir, "budget_sheet"), params)
+
+
+def sales_pace_report(spark: SparkSession, source_dir: str,
+                      params: PaceParams = PaceParams()) -> DataFrame:
+    """The published pace report with property names and destinations."""
+    sources = _pace_sources(spark, source_dir)
+    wide = pace_wide_for(sources, read_table(spark, source_dir, "budget_sheet"), params)
+    return build_pace_report(wide, sources["property_map"])
+
+
 def append_pace_day(spark: SparkSession, source_dir: str, target: str, business_date: dt.date,
                     params: PaceParams = PaceParams()) -> None:
     """Write one business date's department pace rows, replacing that date only.

@@ -256,3 +256,84 @@ SELECT reason, count(*) AS rows FROM (
               ELSE 'valid' END AS reason
   FROM ledger_postings) GROUP BY reason
 """
+
+
+def _lens_sum(measure: str, lens: str) -> str:
+    return f"coalesce(sum(CASE WHEN lens = '{lens}' THEN {measure} END), 0)"
+
+
+_FACTS = ["rns", "trev", "rns_stly", "trev_stly", "pu_rns_d", "pu_trev_d", "pu_rns_w", "pu_trev_w",
+          "pu_rns_m", "pu_trev_m"]
+_IN_MILLIONS = {"trev", "trev_stly", "pu_trev_d", "pu_trev_w", "pu_trev_m"}
+_BUDGETS = ["bg_dt_rns", "bg_dt_trev", "bg_ds_rns", "bg_ds_trev"]
+
+
+def _published(measure: str) -> str:
+    value = f"coalesce(CAST({measure} AS DOUBLE), 0)"
+    return f"{value} / {_P.money_unit} AS {measure}" if measure in _IN_MILLIONS else f"{value} AS {measure}"
+
+
+def _per_day(budget: str, days: str) -> str:
+    return f"CASE WHEN {days} <> 0 THEN coalesce(CAST({budget} AS DOUBLE), 0) / {days} END"
+
+
+SALES_PACE_WIDE_SQL = f"""
+WITH {_CREDIT_CTES}, grid AS ({_GRID}),
+r AS ({_CUR} UNION ALL {_LY} UNION ALL {_DAY} UNION ALL {_WEEK} UNION ALL {_MONTH}),
+pos AS (
+  SELECT business_date, year, month, resort, account, sale_group, sic,
+    {_lens_sum("rns", "cur")} AS rns, {_lens_sum("total_rev", "cur")} AS trev,
+    {_lens_sum("rns", "ly")} AS rns_stly, {_lens_sum("total_rev", "ly")} AS trev_stly,
+    {_lens_sum("rns", "cur")} - {_lens_sum("rns", "d")} AS pu_rns_d,
+    {_lens_sum("total_rev", "cur")} - {_lens_sum("total_rev", "d")} AS pu_trev_d,
+    {_lens_sum("rns", "cur")} - {_lens_sum("rns", "w")} AS pu_rns_w,
+    {_lens_sum("total_rev", "cur")} - {_lens_sum("total_rev", "w")} AS pu_trev_w,
+    {_lens_sum("rns", "cur")} - {_lens_sum("rns", "m")} AS pu_rns_m,
+    {_lens_sum("total_rev", "cur")} - {_lens_sum("total_rev", "m")} AS pu_trev_m
+  FROM r WHERE resort IS NOT NULL GROUP BY ALL),
+bud AS ({BUDGET_ALIGNMENT_SQL}),
+u AS (
+  SELECT business_date, year, month, resort, account, sale_group, sic, {", ".join(_FACTS)},
+         {", ".join(f"NULL AS {b}" for b in _BUDGETS)} FROM pos
+  UNION ALL
+  SELECT business_date, year, month, resort, account, sale_group, sic,
+         {", ".join(f"NULL AS {m}" for m in _FACTS)}, {", ".join(_BUDGETS)} FROM bud),
+s AS (
+  SELECT business_date, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month,
+         CASE WHEN resort = 'LBV' THEN 'LBR' ELSE resort END AS resort, account, sale_group, sic,
+         {", ".join(f"sum({m}) AS {m}" for m in _FACTS + _BUDGETS)}
+  FROM u
+  WHERE year >= {_P.report_year_floor} AND resort IN ({DEPARTMENT_RESORTS_SQL})
+  GROUP BY ALL),
+d AS (
+  SELECT *, CAST(day(last_day(business_date)) AS DOUBLE) AS month_days,
+         CAST(last_day(make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), 1))
+              - business_date AS DOUBLE) AS days_left
+  FROM s)
+SELECT business_date, year, month,
+  CASE WHEN year * 12 + month < year(business_date) * 12 + month(business_date) THEN 'Last months'
+       WHEN (year = year(business_date) AND month BETWEEN month(business_date) AND month(business_date) + 3)
+         OR (year = year(business_date) + 1 AND month(business_date) - month > 8)
+       THEN 'Current & next 3 months'
+       ELSE 'Next months' END AS type,
+  CAST(year AS VARCHAR) || ' - ' || lpad(CAST(month AS VARCHAR), 2, '0') AS month_type,
+  resort, account, sale_group, sic,
+  {", ".join(_published(m) for m in _FACTS + _BUDGETS)},
+  {_per_day("bg_ds_rns", "month_days")} AS ds_rns_d, {_per_day("bg_ds_trev", "month_days")} AS ds_trev_d,
+  {_per_day("bg_dt_rns", "days_left")} AS require_rns, {_per_day("bg_dt_trev", "days_left")} AS require_trev
+FROM d
+"""
+
+SALES_PACE_REPORT_SQL = f"""
+WITH w AS ({SALES_PACE_WIDE_SQL}),
+names AS (SELECT DISTINCT property_code, region, brand, full_name, short_name, new_region, pkd
+          FROM property_map WHERE property_code <> 'LBV')
+SELECT w.business_date, w.month_type, w.account AS channels, w.trev AS total_rev,
+       w.bg_dt_trev AS budget, w.resort, n.full_name AS property_name, w.sale_group, w.sic,
+       w.year, w.month,
+       CASE WHEN contains(n.full_name, 'Hải Lam') THEN 'Hải Lam'
+            WHEN contains(n.full_name, 'Sơn Thủy') THEN 'Sơn Thủy'
+            WHEN contains(n.full_name, 'Đồi Cát') THEN 'Đồi Cát'
+            WHEN contains(n.full_name, 'Bến Mây') THEN 'Bến Mây' END AS destination
+FROM w LEFT JOIN names n ON w.resort = n.property_code
+"""

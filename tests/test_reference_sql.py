@@ -56,6 +56,8 @@ CASES = {
     "department_resorts": (pace.department_resorts, pace_sql.DEPARTMENT_RESORTS_SQL),
     "sales_group_dimension": (pace.sales_group_dimension, pace_sql.SALES_GROUP_DIMENSION_SQL),
     "pace_department_revenue": (pace.pace_department_revenue, pace_sql.PACE_DEPARTMENT_REVENUE_SQL),
+    "sales_pace_wide": (pace.sales_pace_wide, pace_sql.SALES_PACE_WIDE_SQL),
+    "sales_pace_report": (pace.sales_pace_report, pace_sql.SALES_PACE_REPORT_SQL),
     "snapshot_partition_load": (pace.snapshot_partition_load, pace_sql.SNAPSHOT_PARTITION_LOAD_SQL),
     "posting_quarantine": (pace.posting_quarantine, pace_sql.POSTING_QUARANTINE_SQL),
 }
