@@ -168,6 +168,55 @@ def build_lead_time_quantiles(reservations: DataFrame, accuracy: int = 10_000) -
                     F.col("_q")[1].cast("int").alias("p90")))
 
 
+# Reservation fields the report carries unchanged, in published order.
+REPORT_FIELDS = ["status", "property_code", "itinerary_number", "room_confirmation_number",
+                 "cancellation_number", "distribution_channel", "room_type_codes", "room_type_names",
+                 "rate_plan_codes", "rate_plan_names", "source_code", "market_code", "number_of_adults",
+                 "number_of_other_occupancies", "MainGuest", "GuestEmail", "GuestPhone", "Address",
+                 "TravelAgent", "IncludePackage", "BookablePackage", "BookablePackageAmount", "Booker",
+                 "BookerEmail", "BookerPhone"]
+REPORT_AMOUNTS = ["Notes", "Total", "CancelPenaltyAmount", "CancelPenaltyPercent"]
+
+
+def canonical_names(property_map: DataFrame) -> DataFrame:
+    """One display name per property code: the first in sort order when the
+    sheet lists a code under several names."""
+    return (property_map.filter(F.col("property_code").isNotNull() & F.col("full_name").isNotNull())
+            .groupBy(F.col("property_code").alias("_code"))
+            .agg(F.min("full_name").alias("_name")))
+
+
+def build_reservation_report(reservations: DataFrame, property_map: DataFrame) -> DataFrame:
+    """The enriched reservation report: in-scope reservations of a known
+    property with local booking date, stay dates and nights, channel group,
+    canonical property with its name and destination, room package, room
+    type and recoded nationality, without repeated rows.
+
+    Reservations whose property spelling matches no canonical rule are left
+    out.  The name sheet has one row per code, so the join never repeats a
+    reservation; Spark broadcasts it by its size check.
+    """
+    scoped = (build_in_scope(reservations)
+              .withColumn("_property", canonical_property(F.col("property_name")))
+              .filter(F.col("_property").isNotNull()))
+    names = canonical_names(property_map)
+    rows = scoped.join(names, scoped["_property"] == names["_code"], "left")
+    arrival = utc_date(F.col("arrival_date"))
+    departure = utc_date(F.col("departure_date"))
+    return rows.select(
+        local_date(F.col("booking_date"), labels.LOCAL_ZONE).alias("booking_date"),
+        arrival.alias("arrival_date"), departure.alias("departure_date"),
+        *REPORT_FIELDS,
+        F.datediff(departure, arrival).cast("int").alias("room_nights"),
+        *REPORT_AMOUNTS,
+        reservation_channel(F.col("distribution_channel")).alias("channel_group"),
+        destination(F.col("_name")).alias("destination"),
+        room_package(F.col("rate_plan_names")).alias("room_package"),
+        F.col("_property").alias("property"), F.col("_name").alias("property_name"),
+        F.lower(F.col("room_type_names")).alias("room_type"),
+        nation_code(F.col("Nationality")).alias("nationality")).distinct()
+
+
 def _crs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "crs_reservations")
 
@@ -241,3 +290,8 @@ def reservation_quarantine(spark: SparkSession, source_dir: str, target: str | N
         ("missing property", F.col("property_code").isNull()),
     ]
     return split_quarantine(_crs(spark, source_dir), checks, f"{target}/clean", f"{target}/quarantine")
+
+
+def reservation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched in-scope reservations with channel, property, package and nationality."""
+    return build_reservation_report(_crs(spark, source_dir), read_table(spark, source_dir, "property_map"))

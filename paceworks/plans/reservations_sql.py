@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-RESERVATIONS_IN_SCOPE_SQL = """
+_IN_SCOPE = """NOT contains(organization, 'Northwind')
+  AND room_type_codes NOT IN ('PM', 'PF')
+  AND NOT regexp_matches(property_name, '[Nn]orthwind|NORTHWIND')"""
+
+RESERVATIONS_IN_SCOPE_SQL = f"""
 SELECT id, organization, status, property_code, property_name, room_type_codes,
        distribution_channel, arrival_date, departure_date, Total
 FROM crs_reservations
-WHERE NOT contains(organization, 'Northwind')
-  AND room_type_codes NOT IN ('PM', 'PF')
-  AND NOT regexp_matches(property_name, '[Nn]orthwind|NORTHWIND')
+WHERE {_IN_SCOPE}
 """
 
-RESERVATION_CHANNEL_GROUP_SQL = """
-SELECT distribution_channel,
-  CASE WHEN distribution_channel IN ('WEB', 'MOBILE APP', 'ECOM - B2B') THEN 'WEBSITE/APP'
+RESERVATION_CHANNEL_CASE = """CASE WHEN distribution_channel IN ('WEB', 'MOBILE APP', 'ECOM - B2B') THEN 'WEBSITE/APP'
        WHEN starts_with(distribution_channel, 'OTA') THEN 'OTAs'
        WHEN distribution_channel = 'WHOLESALE - KITE TOURS' THEN 'OTAs'
        WHEN distribution_channel = 'GDS' THEN 'GDS'
        WHEN distribution_channel = 'CALL CENTER' THEN 'CALL CENTER'
-       ELSE 'TA' END AS channels
+       ELSE 'TA' END"""
+
+RESERVATION_CHANNEL_GROUP_SQL = f"""
+SELECT distribution_channel,
+  {RESERVATION_CHANNEL_CASE} AS channels
 FROM (SELECT DISTINCT distribution_channel FROM crs_reservations)
 """
 
@@ -34,9 +38,7 @@ SELECT DISTINCT
 FROM crs_reservations WHERE NOT contains(organization, 'Northwind')
 """
 
-CANONICAL_PROPERTY_SQL = """
-SELECT property_name,
-  CASE WHEN regexp_matches(property_name, 'Lotus Bay Resort') THEN 'LBR'
+_CANONICAL = """CASE WHEN regexp_matches(property_name, 'Lotus Bay Resort') THEN 'LBR'
        WHEN regexp_matches(property_name, 'Lotus Bay +Villas') THEN 'LBV'
        WHEN regexp_matches(property_name, 'Coral Cape') THEN 'CCH'
        WHEN regexp_matches(property_name, 'Sage Garden') THEN 'SGR'
@@ -46,7 +48,11 @@ SELECT property_name,
        WHEN regexp_matches(property_name, 'Moonwater Island') THEN 'MWI'
        WHEN regexp_matches(property_name, 'Moonwater Safari +Lodge') THEN 'MWS'
        WHEN regexp_matches(property_name, 'Teal Harbou?r Hotel') THEN 'TLH'
-       WHEN regexp_matches(property_name, '^Teal Harbour Express') THEN 'TLX' END AS canonical_code
+       WHEN regexp_matches(property_name, '^Teal Harbour Express') THEN 'TLX' END"""
+
+CANONICAL_PROPERTY_SQL = f"""
+SELECT property_name,
+  {_CANONICAL} AS canonical_code
 FROM (SELECT DISTINCT property_name FROM crs_reservations)
 """
 
@@ -85,3 +91,40 @@ SELECT reason, count(*) AS rows FROM (
               ELSE 'valid' END AS reason
   FROM crs_reservations) GROUP BY reason
 """
+
+_DESTINATION = """CASE WHEN contains({c}, 'Hải Lam') THEN 'Hải Lam'
+       WHEN contains({c}, 'Sơn Thủy') THEN 'Sơn Thủy'
+       WHEN contains({c}, 'Đồi Cát') THEN 'Đồi Cát'
+       WHEN contains({c}, 'Bến Mây') THEN 'Bến Mây' END"""
+
+RESERVATION_REPORT_SQL = f"""
+WITH names AS (
+  SELECT property_code AS code, min(full_name) AS name FROM property_map
+  WHERE property_code IS NOT NULL AND full_name IS NOT NULL GROUP BY 1),
+scoped AS (
+  SELECT *, {_CANONICAL} AS property
+  FROM crs_reservations WHERE {_IN_SCOPE})
+SELECT DISTINCT
+  CAST((booking_date AT TIME ZONE 'UTC') + INTERVAL 7 HOUR AS DATE) AS booking_date,
+  CAST(arrival_date AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+  CAST(departure_date AT TIME ZONE 'UTC' AS DATE) AS departure_date,
+  status, property_code, itinerary_number, room_confirmation_number, cancellation_number,
+  distribution_channel, room_type_codes, room_type_names, rate_plan_codes, rate_plan_names,
+  source_code, market_code, number_of_adults, number_of_other_occupancies, MainGuest, GuestEmail,
+  GuestPhone, Address, TravelAgent, IncludePackage, BookablePackage, BookablePackageAmount, Booker,
+  BookerEmail, BookerPhone,
+  CAST(CAST(departure_date AT TIME ZONE 'UTC' AS DATE)
+       - CAST(arrival_date AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS room_nights,
+  Notes, Total, CancelPenaltyAmount, CancelPenaltyPercent,
+  {RESERVATION_CHANNEL_CASE} AS channel_group,
+  {_DESTINATION.format(c="n.name")} AS destination,
+  CASE WHEN contains(upper(rate_plan_names), 'ALL INCLUSIVE') THEN 'ALL INCLUSIVE'
+       WHEN contains(upper(rate_plan_names), 'FULL BOARD') THEN 'FULL BOARD'
+       WHEN contains(upper(rate_plan_names), 'HALF BOARD') THEN 'HALF BOARD'
+       WHEN contains(upper(rate_plan_names), 'BREAKFAST') THEN 'BED & BREAKFAST'
+       WHEN contains(upper(rate_plan_names), 'ROOM ONLY') THEN 'ROOM ONLY' END AS room_package,
+  s.property, n.name AS property_name, lower(room_type_names) AS room_type,
+  CASE WHEN Nationality IN ('vi', 'VI') THEN 'VN' ELSE Nationality END AS nationality
+FROM scoped s LEFT JOIN names n ON s.property = n.code
+WHERE s.property IS NOT NULL
+"""
