@@ -34,9 +34,12 @@ def build_current_reservations(raw: DataFrame) -> DataFrame:
 
     Versions are ordered by update time, then load time, so a late load of an
     older version never wins.  All source columns are kept, ``Id`` replaced
-    by the text ``id``.
+    by the text ``id``.  Versions equal in id, update time and load time are
+    full copies of each other, so they need no further tie-breaker: the
+    ranking reads three columns and a report that needs few columns
+    shuffles only those.
     """
-    current = latest_version(raw, ["Id"], ["updatedTime", "processed_date"])
+    current = latest_version(raw, ["Id"], ["updatedTime", "processed_date"], tie_breakers=[])
     others = [c for c in current.columns if c != "Id"]
     return current.select(guid_text(F.col("Id")).alias("id"), *others)
 
@@ -47,8 +50,12 @@ def build_current_orders(raw: DataFrame) -> DataFrame:
 
 
 def build_current_items(raw: DataFrame) -> DataFrame:
-    """Newest version per order item id: modification time, then load time."""
-    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"])
+    """Newest version per order item id: modification time, then load time.
+
+    Versions equal in id, modification time and load time are full copies,
+    so no further tie-breaker is needed and unread columns are pruned.
+    """
+    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"], tie_breakers=[])
 
 
 def build_order_last_change_day(raw_orders: DataFrame) -> DataFrame:
