@@ -217,6 +217,11 @@ def build_reservation_report(reservations: DataFrame, property_map: DataFrame) -
         nation_code(F.col("Nationality")).alias("nationality")).distinct()
 
 
+def build_room_packages_seen(report: DataFrame) -> DataFrame:
+    """Room packages that occur in the reservation report, NULL included."""
+    return report.select("room_package").distinct()
+
+
 def _crs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "crs_reservations")
 
@@ -295,3 +300,8 @@ def reservation_quarantine(spark: SparkSession, source_dir: str, target: str | N
 def reservation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched in-scope reservations with channel, property, package and nationality."""
     return build_reservation_report(_crs(spark, source_dir), read_table(spark, source_dir, "property_map"))
+
+
+def room_packages_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The room packages of the reservation report, one row each."""
+    return build_room_packages_seen(reservation_report(spark, source_dir))

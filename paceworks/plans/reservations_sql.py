@@ -128,3 +128,5 @@ SELECT DISTINCT
 FROM scoped s LEFT JOIN names n ON s.property = n.code
 WHERE s.property IS NOT NULL
 """
+
+ROOM_PACKAGES_SEEN_SQL = f"SELECT DISTINCT room_package FROM ({RESERVATION_REPORT_SQL})"

@@ -43,6 +43,7 @@ CASES = {
                                        reservations_sql.RESERVATION_NATIONALITY_COUNTS_SQL),
     "reservation_quarantine": (reservations.reservation_quarantine, reservations_sql.RESERVATION_QUARANTINE_SQL),
     "reservation_report": (reservations.reservation_report, reservations_sql.RESERVATION_REPORT_SQL),
+    "room_packages_seen": (reservations.room_packages_seen, reservations_sql.ROOM_PACKAGES_SEEN_SQL),
     "booked_ledger_daily": (pace.booked_ledger_daily, pace_sql.BOOKED_LEDGER_DAILY_SQL),
     "actuals_ledger_daily": (pace.actuals_ledger_daily, pace_sql.ACTUALS_LEDGER_DAILY_SQL),
     "ledger_owner_credit": (pace.ledger_owner_credit, pace_sql.LEDGER_OWNER_CREDIT_SQL),
