@@ -21,7 +21,11 @@ def build_session(master: str | None = None, app_name: str = "paceworks",
 
     Timestamps are stored in UTC and all date derivations assume a UTC
     session zone; adaptive execution re-plans joins and coalesces
-    partitions at run time.
+    partitions at run time.  Coalesced partitions keep at least 256 KB
+    (Spark's floor is 1 MB): several stages multiply rows after reading a
+    small shuffle, and a lower floor keeps them on more cores.  On a large
+    cluster the coalescing target is the shuffle size over the default
+    parallelism, far above either floor.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "paceworks",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256KB")
                .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
