@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
@@ -21,21 +20,17 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread_key(df: DataFrame, buckets: int) -> Column:
-    """A bounded salt taken from the whole row, to split hot partitions.
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Rows of one partition value go to at most ``buckets`` write tasks, so a
-    date holding a third of all rows is written by several tasks instead of
-    one; equal rows land together, which keeps the layout deterministic.
+    The rows are rebalanced by the partition columns before the write:
+    adaptive execution packs small partition values into one task each and
+    splits a value that holds many rows (a date with a third of the table)
+    over several tasks, so files stay near the advisory size at any scale
+    instead of one file per task and value.
     """
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         buckets: int = 8) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
     cols = list(partition_cols)
-    (df.repartition(*[F.col(c) for c in cols], spread_key(df, buckets))
+    (df.hint("rebalance", *cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols)
