@@ -30,7 +30,9 @@ COUNTERS = 1 << 22
 _TOKEN = np.uint64(0xFFFFFFFF)
 _KEY = np.uint64((1 << 40) - 1)
 
-PREFIX_ROWS = "word bigint, lines bigint, parity bigint, shape bigint, doc_id bigint, line bigint"
+#: ``words`` names the line's word set. ``place`` packs the set's size, the word's rank in it and the line's number.
+PREFIX_ROWS = "word bigint, words int, parity bigint, place bigint, doc_id bigint"
+PREFIX_COLUMNS = ("word", "words", "parity", "place", "doc_id")
 
 
 def _line_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def _prefix_size(size: np.ndarray) -> np.ndarray:
 
 
 def _prefix_rows(rarity: np.ndarray) -> Callable:
-    """Rows of each line's prefix words; repeats within a slice come as rows of shape 0."""
+    """Rows of each line's prefix words; repeats within a slice come as rows of size 0."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,23 +94,24 @@ def _prefix_rows(rarity: np.ndarray) -> Callable:
                 starts = np.flatnonzero(np.diff(line, prepend=-1))
                 used, size = line[starts], np.diff(np.append(starts, len(line)))
                 spread = mixed(words)
-                name = np.add.reduceat(spread, starts).astype(np.int64)
+                name = mixed(np.add.reduceat(spread, starts)).astype(np.int32)
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), starts).astype(np.int64)
                 doc, place = ids[part.first + owner[used]], number[used]
                 first = np.zeros(len(used), bool)
-                order = np.lexsort((place, doc, name))
-                first[order] = np.diff(name[order], prepend=name[order[0]] - 1 if len(order) else 0) != 0
+                order = np.lexsort((place, doc, size, parity, name))
+                same = [np.diff(key[order], prepend=key[order[0]]) == 0 for key in (name, parity, size)]
+                first[order] = ~np.logical_and.reduce(same)
+                first[order[0]] = True
                 at = np.repeat(np.arange(len(used)), size)
                 depth = np.arange(len(words)) - starts[at]
                 chosen = np.flatnonzero(first[at] & (depth < _prefix_size(size)[at]))
                 at, again = at[chosen], np.flatnonzero(~first)
+                both = np.concatenate([at, again])
+                packed = np.concatenate([size[at] << 44 | depth[chosen] << 24, np.zeros(len(again), np.int64)])
                 yield pa.record_batch({
-                    "word": pa.array(np.concatenate([words[chosen].astype(np.int64), name[again]])),
-                    "lines": pa.array(np.concatenate([name[at], name[again]])),
-                    "parity": pa.array(np.concatenate([parity[at], parity[again]])),
-                    "shape": pa.array(np.concatenate([size[at] << 24 | depth[chosen], np.zeros(len(again), np.int64)])),
-                    "doc_id": pa.array(np.concatenate([doc[at], doc[again]])),
-                    "line": pa.array(np.concatenate([place[at], place[again]]))})
+                    "word": pa.array(np.concatenate([words[chosen].astype(np.int64), parity[again]])),
+                    "words": pa.array(name[both]), "parity": pa.array(parity[both]),
+                    "place": pa.array(packed | place[both]), "doc_id": pa.array(doc[both])})
 
     return rows
 
@@ -132,13 +135,16 @@ def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines that repeat an earlier one, and lines that pass all filters with some other line."""
     for table in _word_groups(batches):
-        word, name, parity, shape, doc, line = (table[c].to_numpy() for c in (
-            "word", "lines", "parity", "shape", "doc_id", "line"))
-        again = shape == 0
-        again[1:] |= (word[1:] == word[:-1]) & (name[1:] == name[:-1]) & (shape[:-1] > 0)
+        word, name, parity, place, doc = (table[c].to_numpy() for c in PREFIX_COLUMNS)
+        order = np.lexsort((place & 0xFFFFFF, doc, place >> 44, parity, name, word))
+        word, name, parity, place, doc = (column[order] for column in (word, name, parity, place, doc))
+        size, depth, line = place >> 44, place >> 24 & 0xFFFFF, place & 0xFFFFFF
+        again = size == 0
+        again[1:] |= ((word[1:] == word[:-1]) & (name[1:] == name[:-1]) & (parity[1:] == parity[:-1])
+                      & (size[1:] == size[:-1]))
         kept = np.flatnonzero(~again)
-        kept = kept[np.lexsort((shape[kept], word[kept]))]
-        group, size, depth = word[kept], shape[kept] >> 24, shape[kept] & 0xFFFFFF
+        kept = kept[np.lexsort((size[kept], word[kept]))]
+        group, size, depth = word[kept], size[kept], depth[kept]
         bits, near = parity[kept].view(np.uint64), np.zeros(len(kept), bool)
         left = np.arange(len(kept))
         for step in range(1, len(kept)):
@@ -164,7 +170,7 @@ def _whole_sets(rarity: np.ndarray) -> Callable:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, chosen = batch.column("doc_id").to_numpy(), batch.column("chosen").to_pylist()
+            ids, chosen = batch.column("doc_id").to_numpy(), batch.column("_chosen").to_pylist()
             out: dict[str, list] = {"word": [], "doc_id": [], "line": [], "words": []}
             for part in text_slices(batch.column("text")):
                 owner, number, hashes, line = _line_words(part.data, part.starts)
@@ -210,19 +216,21 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeated``, the numbers (from 0) of its lines that an earlier line resembles.
 
-    Lines without words never count as repeated.  Rows without an id are
-    left out.  Rows that share an id are taken for the same document.
+    Lines without words never count as repeated.  Every row needs an id;
+    rows that share one are taken for the same document.
     """
     shared_dir(documents.sparkSession)
-    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = documents.select("doc_id", "text")
     rarity = word_rarity(texts)
-    met = (texts.mapInArrow(_prefix_rows(rarity), PREFIX_ROWS).repartition("word")
-           .sortWithinPartitions("word", "lines", "doc_id", "line")
+    met = (texts.mapInArrow(_prefix_rows(rarity), PREFIX_ROWS).repartition("word").sortWithinPartitions("word")
            .mapInArrow(_partners, "doc_id bigint, line bigint, repeated boolean")
            .groupBy("doc_id").agg(F.collect_set(F.when(F.col("repeated"), F.col("line"))).alias("repeated"),
                                   F.collect_set(F.when(~F.col("repeated"), F.col("line"))).alias("chosen"))
            .checkpoint())
-    similar = (texts.join(met.where(F.size("chosen") > 0).select("doc_id", "chosen"), "doc_id")
+    partners = met.where(F.size("chosen") > 0).select(F.col("doc_id").alias("_cut_id"), F.col("chosen").alias("_chosen"))
+    # All columns of the documents go along: this shuffle of the texts is then the same as that of the final join,
+    # and Spark runs it once.
+    similar = (documents.join(partners, documents["doc_id"] == partners["_cut_id"])
                .mapInArrow(_whole_sets(rarity), "word bigint, doc_id bigint, line bigint, words binary")
                .repartition("word").sortWithinPartitions("word", "doc_id", "line")
                .mapInArrow(_verified, "doc_id bigint, line bigint"))
@@ -244,11 +252,14 @@ def _without_lines(texts: pa.Array, repeated: pa.Array) -> pa.Array:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated lines, with ``n_chars`` of the text that is left.
 
-    Every row stays, even one whose lines are all gone.  A NULL text stays NULL.
+    Every row stays, even one whose lines are all gone.  A NULL text stays
+    NULL.  Rows without an id have no place in the order and stay as they are.
     """
-    found = repeated_lines(documents).select(F.col("doc_id").alias("_cut_id"), F.col("repeated").alias("_cut_lines"))
-    cut = documents.join(found, documents["doc_id"] == found["_cut_id"], "left")
-    text = _without_lines(F.col("text"), F.col("_cut_lines"))
-    return (cut.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("_cut_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))
-        .select(*documents.columns))
+    named = documents.where(F.col("doc_id").isNotNull())
+    found = repeated_lines(named).select(F.col("doc_id").alias("_cut_id"), F.col("repeated").alias("_cut_lines"))
+    joined = named.join(found, named["doc_id"] == found["_cut_id"], "left")
+    is_cut = F.col("_cut_lines").isNotNull()
+    left = joined.withColumn("_left", _without_lines(F.when(is_cut, F.col("text")), F.col("_cut_lines")))
+    cut = left.withColumns({"text": F.when(is_cut, F.col("_left")).otherwise(F.col("text")),
+                            "n_chars": F.when(is_cut, F.length("_left").cast("bigint")).otherwise(F.col("n_chars"))})
+    return cut.select(*documents.columns).unionByName(documents.where(F.col("doc_id").isNull()))
