@@ -176,8 +176,8 @@ def encoder(model: bytes, dropout: float = 0.1, seed: int = 0) -> Callable[[Colu
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array, variants: pa.Array) -> pa.Array:
         codec = _codec(model, dropout, seed)
-        rows = [b"" if text is None else codec.encode(text, variant)
-                for text, variant in zip(texts.to_pylist(), variants.to_pylist())]
+        rows = [codec.encode(text.as_py(), variant.as_py()) if text.is_valid else b""
+                for text, variant in zip(texts, variants)]
         starts = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)),
                                         mask=texts.is_null())
@@ -191,6 +191,7 @@ def decoder(model: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         codec = _codec(model, 0.0, 0)
-        return pa.array([None if row is None else codec.decode(row) for row in ids.to_pylist()], pa.string())
+        return pa.array([codec.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids],
+                        pa.string())
 
     return decoded
