@@ -133,7 +133,7 @@ def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines that repeat an earlier one, and lines that pass all filters with some other line."""
+    """Lines that repeat an earlier one, and lines that pass all filters with another, with the word they share."""
     for table in _word_groups(batches):
         word, name, parity, place, doc = (table[c].to_numpy() for c in PREFIX_COLUMNS)
         order = np.lexsort((place & 0xFFFFFF, doc, place >> 44, parity, name, word))
@@ -162,34 +162,30 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.concatenate([np.flatnonzero(again), kept[near]])
         yield pa.record_batch({
             "doc_id": pa.array(doc[found]), "line": pa.array(line[found]),
-            "repeated": pa.array(np.arange(len(found)) < again.sum())})
+            "word": pa.array(word[found], mask=np.arange(len(found)) < again.sum())})
 
 
 def _whole_sets(rarity: np.ndarray) -> Callable:
-    """Prefix rows of the chosen lines, each with the line's whole word set."""
+    """The chosen lines' whole word sets, one row for each word that another line may share."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, chosen = batch.column("doc_id").to_numpy(), batch.column("_chosen").to_pylist()
-            out: dict[str, list] = {"word": [], "doc_id": [], "line": [], "words": []}
+            ids, chosen = batch.column("doc_id").to_numpy(), batch.column("_chosen")
             for part in text_slices(batch.column("text")):
                 owner, number, hashes, line = _line_words(part.data, part.starts)
-                wanted = np.zeros(len(owner), bool)
+                words, line = _ordered_sets(rarity, hashes, line)
                 begin = np.searchsorted(owner, np.arange(len(part)))
-                for text in range(len(part)):
-                    wanted[begin[text] + np.array(chosen[part.first + text], np.int64)] = True
-                some = wanted[line]
-                words, line = _ordered_sets(rarity, hashes[some], line[some])
-                for group in np.split(np.arange(len(line)), np.flatnonzero(np.diff(line)) + 1) if len(line) else ():
-                    tokens, at = words[group], line[group[0]]
-                    packed = np.sort(tokens & _TOKEN).astype(np.uint32).tobytes()
-                    for word in tokens[:_prefix_size(len(tokens))]:
-                        out["word"].append(int(word))
-                        out["doc_id"].append(int(ids[part.first + owner[at]]))
-                        out["line"].append(int(number[at]))
-                        out["words"].append(packed)
-            yield pa.record_batch({"word": pa.array(out["word"], pa.int64()), "doc_id": pa.array(out["doc_id"], pa.int64()),
-                                   "line": pa.array(out["line"], pa.int64()), "words": pa.array(out["words"], pa.binary())})
+                picked = chosen.slice(part.first, len(part))
+                pairs = picked.flatten()
+                text = np.repeat(np.arange(len(part)), picked.value_lengths().to_numpy())
+                places = pairs.field("line").to_numpy()
+                at = begin[text] + places
+                low, high = np.searchsorted(line, at), np.searchsorted(line, at, "right")
+                sets = {key: np.sort((words[a:b] & _TOKEN).astype(np.uint32)).tobytes()
+                        for key, a, b in zip(at.tolist(), low.tolist(), high.tolist())}
+                yield pa.record_batch({
+                    "word": pairs.field("word"), "doc_id": pa.array(ids[part.first + text]), "line": pa.array(places),
+                    "words": pa.array(map(sets.__getitem__, at.tolist()), pa.binary())})
 
     return rows
 
@@ -223,9 +219,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     rarity = word_rarity(texts)
     met = (texts.mapInArrow(_prefix_rows(rarity), PREFIX_ROWS).repartition("word").sortWithinPartitions("word")
-           .mapInArrow(_partners, "doc_id bigint, line bigint, repeated boolean")
-           .groupBy("doc_id").agg(F.collect_set(F.when(F.col("repeated"), F.col("line"))).alias("repeated"),
-                                  F.collect_set(F.when(~F.col("repeated"), F.col("line"))).alias("chosen"))
+           .mapInArrow(_partners, "doc_id bigint, line bigint, word bigint")
+           .groupBy("doc_id").agg(
+               F.collect_set(F.when(F.col("word").isNull(), F.col("line"))).alias("repeated"),
+               F.collect_list(F.when(F.col("word").isNotNull(), F.struct("line", "word"))).alias("chosen"))
            .checkpoint())
     partners = met.where(F.size("chosen") > 0).select(F.col("doc_id").alias("_cut_id"), F.col("chosen").alias("_chosen"))
     # All columns of the documents go along: this shuffle of the texts is then the same as that of the final join,
