@@ -1,61 +1,55 @@
 """Current shop orders maintained from a stream of raw order versions.
 
 Version files may arrive in any order and split into any batches.  Each
-micro-batch is merged into the current table by the same rule as the batch
-job: per order id the version with the greatest modification time, then
-load time, wins (NULL lowest), ties broken by the other columns.  The rule
-is idempotent and order-independent, so late versions, repeated versions
-and a batch replayed after a restart all leave the table as one
-uninterrupted run would.  The stream keeps no state of its own: the table
-is the state.
+micro-batch stores the newest version per order among its own rows.  Reading
+the table applies the same rule to all batches.  The rule does not depend on
+order and ignores repeats, so late versions, repeated versions and a batch
+replayed after a stop all give what one uninterrupted run would.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceworks.operators.versions import latest_version
-from paceworks.session import job_dir
+from paceworks.plans.shop import build_current_orders
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.upsert import read_table, upsert_buckets
+from paceworks.streaming.batches import BATCH, read_batches, stream_dir, write_batch
 
 ORDER_STREAM_COLUMNS = ["Id", "modifiedDate", "processed_date", "OrderCode", "PaymentStatus",
                         "TotalPayment"]
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return latest_version(rows, ["Id"], ["modifiedDate", "processed_date"])
-
-
 def start_order_versions(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                         file_glob: str = "raw_orders*.parquet", files_per_batch: int | None = None,
-                         buckets: int = 64) -> StreamingQuery:
-    """Start the stream over raw order files in ``source_dir``.
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the stream over the raw order files of ``source_dir``.
 
-    It processes what is available and stops; starting it again with the
-    same ``checkpoint`` picks up only files it has not processed.
+    They may be single files or folders of part files whose names start with
+    ``raw_orders``.  The stream processes what is available and stops; starting
+    it again with the same ``checkpoint`` picks up only new files.
     """
-    reader = (spark.readStream.schema(SCHEMAS["raw_orders"])
-              .option("pathGlobFilter", file_glob))
+    reader = spark.readStream.schema(SCHEMAS["raw_orders"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    versions = reader.parquet(source_dir).filter(F.col("Id").isNotNull())
+    versions = reader.parquet(f"{source_dir}/raw_orders*.parquet")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(batch, table_path, ["Id"], _newest, buckets)
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        write_batch(build_current_orders(batch), table_path, batch_id)
 
-    return (versions.writeStream.foreachBatch(merge_batch)
+    return (versions.writeStream.foreachBatch(keep_newest)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
+def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of each order over all batches."""
+    return build_current_orders(read_batches(spark, table_path).drop(BATCH))
+
+
 def order_versions_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run the order-version stream to the end of the available files and
-    return the maintained current-order table."""
-    root = target or job_dir(spark, "order_versions_stream")
-    query = start_order_versions(spark, source_dir, f"{root}/table", f"{root}/checkpoint")
-    query.awaitTermination()
-    return read_table(spark, f"{root}/table").select(*ORDER_STREAM_COLUMNS)
+    return the current orders."""
+    root = target or stream_dir(spark, "order_versions_stream", source_dir)
+    start_order_versions(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return read_current_orders(spark, f"{root}/table").select(*ORDER_STREAM_COLUMNS)

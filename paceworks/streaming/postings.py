@@ -1,61 +1,58 @@
 """Daily posted revenue per resort maintained from a stream of postings.
 
 Back-dated corrections can arrive any time later, so no watermark closes a
-day: Spark's state store keeps one running (sum, count) per posting date and
-resort -- a small state, days times resorts -- and each micro-batch emits the
-keys it changed.  Those totals replace the stored rows of the same keys, so
-replaying a batch after a restart rewrites the same totals; the checkpoint
-makes the state and the processed files survive restarts exactly once.
+day.  Each micro-batch stores its own sums per posting date and resort, and
+reading the table adds up all batches.  A replayed batch replaces its own
+sums, so a stop at any point neither loses nor repeats a posting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceworks.session import job_dir
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.upsert import read_table, upsert_buckets
+from paceworks.streaming.batches import read_batches, stream_dir, write_batch
 
 DAILY_KEYS = ["trx_date", "resort"]
 
 
-def _replace_keys(rows: DataFrame) -> DataFrame:
-    """Per key (NULL being a value), the totals of the latest batch win."""
-    newest_first = Window.partitionBy(*DAILY_KEYS).orderBy(F.col("_batch").desc())
-    return (rows.withColumn("_rank", F.row_number().over(newest_first))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+def _daily(rows: DataFrame, postings: str) -> DataFrame:
+    """Sums per posting date and resort; ``postings`` is the expression that counts rows."""
+    return rows.groupBy(*DAILY_KEYS).agg(F.sum("net_amount").cast("decimal(38,4)").alias("net_amount"),
+                                         F.expr(postings).alias("postings"))
 
 
 def start_daily_postings(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                         file_glob: str = "ledger_postings*.parquet",
-                         files_per_batch: int | None = None, buckets: int = 16) -> StreamingQuery:
-    """Start the stream over posting files in ``source_dir`` (runs to the end
-    of the available files)."""
-    reader = (spark.readStream.schema(SCHEMAS["ledger_postings"])
-              .option("pathGlobFilter", file_glob))
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the stream over the posting files of ``source_dir``, to the end of what is available.
+
+    They may be single files or folders of part files whose names start with
+    ``ledger_postings``.
+    """
+    reader = spark.readStream.schema(SCHEMAS["ledger_postings"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    totals = (reader.parquet(source_dir)
-              .groupBy(*DAILY_KEYS)
-              .agg(F.sum("net_amount").cast("decimal(38,4)").alias("net_amount"),
-                   F.count(F.lit(1)).alias("postings")))
+    arriving = reader.parquet(f"{source_dir}/ledger_postings*.parquet")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        upsert_buckets(tagged, table_path, DAILY_KEYS, _replace_keys, buckets)
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_daily(batch, "count(*)"), table_path, batch_id)
 
-    return (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
+    return (arriving.writeStream.foreachBatch(add_up)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
+def read_daily_postings(spark: SparkSession, table_path: str) -> DataFrame:
+    """Posted revenue and number of postings per date and resort over all batches."""
+    return _daily(read_batches(spark, table_path), "sum(postings)")
+
+
 def ledger_postings_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run the postings stream to the end of the available files and return
-    the maintained daily table."""
-    root = target or job_dir(spark, "ledger_postings_stream")
-    query = start_daily_postings(spark, source_dir, f"{root}/table", f"{root}/checkpoint")
-    query.awaitTermination()
-    return read_table(spark, f"{root}/table").select("trx_date", "resort", "net_amount", "postings")
+    the daily table."""
+    root = target or stream_dir(spark, "ledger_postings_stream", source_dir)
+    start_daily_postings(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return read_daily_postings(spark, f"{root}/table")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from paceworks.plans import shop
-from paceworks.streaming import orders, postings
+from paceworks.streaming import batches, orders, postings
 from tests.conftest import data_dir
 
 
@@ -44,11 +44,11 @@ def test_order_stream_with_restart_equals_batch(spark, scratch):
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
 
     _move_in(files[:2], inbox)
-    orders.start_order_versions(spark, inbox, table, checkpoint, files_per_batch=1, buckets=8).awaitTermination()
+    orders.start_order_versions(spark, inbox, table, checkpoint, files_per_batch=1).awaitTermination()
     _move_in(files[2:] + [repeat], inbox)
-    orders.start_order_versions(spark, inbox, table, checkpoint, files_per_batch=2, buckets=8).awaitTermination()
+    orders.start_order_versions(spark, inbox, table, checkpoint, files_per_batch=2).awaitTermination()
 
-    got = orders.read_table(spark, table).select(*orders.ORDER_STREAM_COLUMNS)
+    got = orders.read_current_orders(spark, table).select(*orders.ORDER_STREAM_COLUMNS)
     want = shop.latest_order_version(spark, source).select(*orders.ORDER_STREAM_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -63,18 +63,42 @@ def test_postings_stream_with_restart_equals_batch(spark, scratch):
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
 
     _move_in(files[:1], inbox)
-    postings.start_daily_postings(spark, inbox, table, checkpoint, buckets=4).awaitTermination()
+    postings.start_daily_postings(spark, inbox, table, checkpoint).awaitTermination()
     _move_in(files[1:3], inbox)
-    postings.start_daily_postings(spark, inbox, table, checkpoint, files_per_batch=1, buckets=4).awaitTermination()
+    postings.start_daily_postings(spark, inbox, table, checkpoint, files_per_batch=1).awaitTermination()
     # A restart with nothing new changes nothing.
-    postings.start_daily_postings(spark, inbox, table, checkpoint, buckets=4).awaitTermination()
+    postings.start_daily_postings(spark, inbox, table, checkpoint).awaitTermination()
     _move_in(files[3:], inbox)
-    postings.start_daily_postings(spark, inbox, table, checkpoint, buckets=4).awaitTermination()
+    postings.start_daily_postings(spark, inbox, table, checkpoint).awaitTermination()
 
-    got = postings.read_table(spark, table).select("trx_date", "resort", "net_amount", "postings")
+    got = postings.read_daily_postings(spark, table)
     want = (spark.read.parquet(os.path.join(source, "ledger_postings.parquet"))
             .groupBy("trx_date", "resort")
             .agg(F.sum("net_amount").cast("decimal(38,4)").alias("net_amount"),
                  F.count(F.lit(1)).alias("postings")))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_folders_and_keep_sources_apart(spark, scratch):
+    for part, source in enumerate(("odd", "sf0.001")):
+        folder = os.path.join(scratch, str(part))
+        for name in ("raw_orders", "ledger_postings"):
+            spark.read.parquet(os.path.join(data_dir(source), f"{name}.parquet")).repartition(3).write.parquet(
+                os.path.join(folder, f"{name}.parquet"))
+        got = orders.order_versions_stream(spark, folder)
+        want = shop.latest_order_version(spark, folder).select(*orders.ORDER_STREAM_COLUMNS)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        rows = spark.read.parquet(os.path.join(folder, "ledger_postings.parquet"))
+        assert postings.ledger_postings_stream(spark, folder).agg(F.sum("postings")).first()[0] == rows.count()
+
+
+def test_replayed_batch_replaces_only_its_own_rows(spark, scratch):
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
+    second = spark.createDataFrame([(3, "c")], "key int, value string")
+    batches.write_batch(first, scratch, 0)
+    batches.write_batch(second.limit(0), scratch, 1)  # what an interrupted run may leave
+    batches.write_batch(second, scratch, 1)
+    batches.write_batch(second, scratch, 1)
+    rows = batches.read_batches(spark, scratch).select("key", "value").collect()
+    assert sorted(map(tuple, rows)) == [(1, "a"), (2, "b"), (3, "c")]
