@@ -755,7 +755,7 @@ def append_pace_day(spark: SparkSession, source_dir: str, target: str, business_
     rows = department_revenue_for(_pace_sources(spark, source_dir),
                                   read_table(spark, source_dir, "budget_sheet"), params,
                                   [business_date])
-    overwrite_partitions(rows, target, ["business_date"])
+    overwrite_partitions(rows, target, "business_date", [business_date])
 
 
 PACE_COLUMNS = [*PACE_KEYS, "rns", "total_rev", "budget"]
@@ -774,14 +774,15 @@ def snapshot_partition_load(spark: SparkSession, source_dir: str, target: str |
                             dates: list[dt.date] | None = None) -> DataFrame:
     """Store booked snapshots partitioned by business date, then summarise the store.
 
-    Loading a date again replaces only that date's partition; ``dates``
-    limits a load to some business dates.
+    ``dates`` limits a load to some business dates and replaces only those,
+    also where the source has no rows for them any more.  Without it the
+    whole table is replaced.
     """
     target = target or job_dir(spark, "snapshot_partition_load")
     snapshots = read_table(spark, source_dir, "booked_snapshots")
     if dates is not None:
         snapshots = snapshots.filter(F.col("business_date").isin(dates))
-    overwrite_partitions(snapshots, target, ["business_date"])
+    overwrite_partitions(snapshots, target, "business_date", dates)
     stored = spark.read.parquet(target)
     return (stored.groupBy("business_date")
             .agg(F.count(F.lit(1)).alias("rows"),

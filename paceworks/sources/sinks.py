@@ -1,37 +1,45 @@
 """Table writers.
 
-``overwrite_table`` replaces a whole table.  ``overwrite_partitions``
-replaces only the partitions present in the written rows (dynamic partition
-overwrite): Spark stages the new files and swaps partitions at job commit,
-so a failed run leaves the stored partitions as they were, and rerunning a
-day replaces that day alone.
+``overwrite_table`` replaces a whole table, ``overwrite_partitions`` only the
+partitions it loads.  Both first store the new rows in the checkpoint folder.
+A job that fails while it computes them leaves the old table as it was, and a
+table can be rebuilt from itself.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paceworks.session import shared_dir
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    shared_dir(df.sparkSession)
+    df.checkpoint().write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, loaded: Sequence[Any] | None = None) -> None:
+    """Replace the ``loaded`` partitions of ``path``, or all of them if ``loaded`` is None.
 
-    The rows are rebalanced by the partition columns before the write:
-    adaptive execution packs small partition values into one task each and
-    splits a value that holds many rows (a date with a third of the table)
-    over several tasks, so files stay near the advisory size at any scale
-    instead of one file per task and value.
+    A loaded value without rows in ``df`` becomes an empty partition.  Rows
+    are rebalanced by the partition column before the write: adaptive
+    execution packs small values into one task and splits a value that holds
+    many rows over several.
     """
-    cols = list(partition_cols)
-    (df.hint("rebalance", *cols)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols)
-       .parquet(path))
+    shared_dir(df.sparkSession)
+    rows = df.checkpoint()
+    (rows.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if loaded is None else "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    if loaded:
+        filled = {row[0] for row in rows.where(F.col(partition_col).isin(*loaded)).select(partition_col).distinct().collect()}
+        for value in set(loaded) - filled:
+            (rows.drop(partition_col).limit(0).write.mode("overwrite")
+             .parquet(posixpath.join(path, f"{partition_col}={value}")))

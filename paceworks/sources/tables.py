@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceworks.session import require_utc
 from paceworks.sources.schemas import SCHEMAS
 
 
@@ -22,7 +23,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
+    """Read one source table with its declared schema; the session must run in UTC."""
+    require_utc(spark)
     schema = SCHEMAS[name]
     path = table_path(source_dir, name)
     df = spark.read.parquet(path)

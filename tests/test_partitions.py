@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paceworks.plans import pace
 from paceworks.plans.params import PaceParams
+from paceworks.sources.sinks import overwrite_partitions, overwrite_table
 from tests.conftest import data_dir
 
 
@@ -66,3 +68,24 @@ def test_refresh_is_repeatable(spark, scratch):
     assert {r["run_date"] for r in log} == {PaceParams().as_of}
     assert len({r["run_time"] for r in log}) == 1
     assert dt.date(2025, 6, 15) == PaceParams().as_of
+
+
+def test_smaller_source_and_emptied_date_leave_no_old_rows(spark, scratch):
+    target = os.path.join(scratch, "snapshots")
+    pace.snapshot_partition_load(spark, data_dir("sf0.01"), target)
+    source = data_dir("sf0.001")
+    loaded = _rows(pace.snapshot_partition_load(spark, source, target))
+    assert sum(row[1] for row in loaded) == spark.read.parquet(os.path.join(source, "booked_snapshots.parquet")).count()
+    day = loaded[0][0]
+    emptied = spark.read.parquet(target).where(F.col("business_date") != day)
+    overwrite_partitions(emptied.where(F.lit(False)), target, "business_date", [day])
+    assert spark.read.parquet(target).where(F.col("business_date") == day).count() == 0
+    assert spark.read.parquet(target).count() == sum(row[1] for row in loaded[1:])
+
+
+def test_failed_rebuild_keeps_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    overwrite_table(spark.range(3), path)
+    with pytest.raises(Exception, match="broken on purpose"):
+        overwrite_table(spark.range(3).select(F.raise_error(F.lit("broken on purpose")).cast("bigint").alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
