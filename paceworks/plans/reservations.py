@@ -138,16 +138,6 @@ def build_room_type_classes(reservations: DataFrame) -> DataFrame:
                         room_class(normalize_label(F.col("room_type_names"))).alias("room_class"))
 
 
-def build_room_packages(reservations: DataFrame) -> DataFrame:
-    """Each rate plan and room type of the in-scope reservations with its
-    room package, from the rate plan's name."""
-    rows = build_in_scope(reservations)
-    return (rows.select("rate_plan_codes", "rate_plan_names", "room_type_codes")
-            .distinct()
-            .groupBy("rate_plan_codes", "room_type_codes")
-            .agg(F.min(room_package(F.col("rate_plan_names"))).alias("roompackage")))
-
-
 def build_lead_time_quantiles(reservations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of booking lead days per
     property, over reservations not cancelled.
@@ -217,6 +207,14 @@ def build_reservation_report(reservations: DataFrame, property_map: DataFrame) -
         nation_code(F.col("Nationality")).alias("nationality")).distinct()
 
 
+def build_room_packages(report: DataFrame) -> DataFrame:
+    """Each rate plan and room type of the reservation report with its room package.
+
+    A plan whose name changed its package has a row for each.
+    """
+    return report.select("rate_plan_codes", "room_type_codes", F.col("room_package").alias("roompackage")).distinct()
+
+
 def build_room_packages_seen(report: DataFrame) -> DataFrame:
     """Room packages that occur in the reservation report, NULL included."""
     return report.select("room_package").distinct()
@@ -278,7 +276,7 @@ def room_type_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def room_package_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate plans and room types of the reservation report with their package."""
-    return build_room_packages(_crs(spark, source_dir))
+    return build_room_packages(reservation_report(spark, source_dir))
 
 
 def booking_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,8 +45,13 @@ def build_current_reservations(raw: DataFrame) -> DataFrame:
 
 
 def build_current_orders(raw: DataFrame) -> DataFrame:
-    """Newest version per order id: modification time, then load time."""
-    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"])
+    """Newest version per order id: modification time, then load time.
+
+    Versions tied on both may differ, so payment decides between them.  A
+    longer list of tie-breakers would make every report read and shuffle
+    columns that it does not need.
+    """
+    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"], tie_breakers=["PaymentStatus", "TotalPayment"])
 
 
 def build_current_items(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from paceworks.sources.schemas import SCHEMAS
 
 
 def _newest_first(table: str, key: str, order: list[str]) -> str:
+    if table == "raw_orders":
+        order = [*order, "PaymentStatus", "TotalPayment"]
     others = [f.name for f in SCHEMAS[table].fields if f.name not in (key, *order)]
     return ", ".join(f"{c} DESC NULLS LAST" for c in [*order, *others])
 
