@@ -73,6 +73,25 @@ _DDL = {
         resort_2 string, stay_y_2 bigint, stay_m_2 bigint, sell_y_2 bigint, sell_m_2 bigint,
         account_2 string, sales_group_2 string, sic_2 string, rns_2 decimal(20,4),
         trev_mil_2 decimal(20,4)""",
+    "booking_links": """
+        id string, reservation_reference_id string, reservation_id string,
+        opera_confirmation_number string, system_id string, valid_nationality string""",
+    "sales_lines": """
+        OrderCode string, CreatedDate timestamp, SaleChannel string, Channel bigint, MembershipCode string,
+        TotalAmount decimal(20,4), CouponValue decimal(20,4), PaymentStatus bigint, OrderItemType bigint,
+        surcharge decimal(20,4), totalchangeratecode decimal(20,4), groupname string, skuname string,
+        ticketcode string, ticketprice decimal(20,4), checkcode string, leg_no bigint, rateplanname string,
+        hotelname string, startpoint string, endpoint string""",
+    "mapping_sheets": """
+        nation_code string, nationality string, nation_group_code string, nation_group string,
+        short_nation string, rate_plan_code string, group_code string, property_name string,
+        room_package string, hotel_id string, hotel_source string, hotel_name string, updated_time timestamp,
+        processed_date timestamp, target_month date, target_property string, room_nights bigint,
+        revenue decimal(20,4), month date, region string, destination string, hotel string, module string,
+        kpi decimal(20,4)""",
+    "tickets": """
+        ticket_id bigint, Code string, IsAvailable bigint, CreatedDate timestamp, ModifiedDate timestamp,
+        property_name string, name_created timestamp""",
 }
 
 _SIMPLE = {
