@@ -62,11 +62,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``ids`` of each text under merge dropout, their number, and whether they decode to the text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encode, decode = pieces.encoder(model, DROPOUT, DROPOUT_SEED), pieces.decoder(model)
-    encoded = documents.select("doc_id", "text", encode(F.col("text"), F.col("doc_id")).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"),
-                          decode(F.col("ids")).eqNullSafe(F.col("text")).alias("lossless"))
+    encode = pieces.encoder(tokenizer_file("piece_bpe_32k.model"), DROPOUT, DROPOUT_SEED)
+    encoded = documents.select("doc_id", encode(F.col("text"), F.col("doc_id")).alias("encoded"))
+    return encoded.select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_pieces"), "encoded.lossless")
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from zlib import crc32
 
@@ -27,8 +27,10 @@ SPACE = "▁"
 LITERAL = "\ud800"
 #: Documents share so many dropout variants, so that a common word is segmented once for each.
 VARIANTS = 2
-#: Segmented units kept for each variant by a worker.
-CACHED_UNITS = 300_000
+#: Segmented units kept for each variant by a worker, in each of two generations.
+CACHED_UNITS = 150_000
+#: Size of the table of keyed hashes that dropout looks up.
+SKIP_SLOTS = 1 << 16
 #: Units of up to so many characters keep their agenda in a plain list, which is faster for them.
 SHORT_UNIT = 40
 NO_MERGE = 1 << 40
@@ -67,32 +69,32 @@ class PieceCodec:
         self._units = next(p for p in UNIT_PATTERNS if all(p.fullmatch(piece) for piece in scores))
         ranked = sorted(scores, key=lambda piece: (-scores[piece], self._ids[piece]))
         self._ranks = {piece: rank for rank, piece in enumerate(ranked)}
-        self._limit = int(dropout * 2**32)
-        self._seed = seed
-        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        limit = int(dropout * 2**32)
+        self._skips = bytes(crc32(slot.to_bytes(4, "little"), seed & 0xFFFFFFFF) < limit for slot in range(SKIP_SLOTS))
+        self._known: list[tuple[dict[str, bytes], dict[str, bytes]]] = [({}, {}) for _ in range(VARIANTS)]
 
     def encode(self, text: str, variant: int = 0) -> bytes:
         """The piece ids of a text, as 32-bit integers in a row; an empty text has none."""
         if not text:
             return b""
         units = self._units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        known = self._known[variant]
+        known, older = self._known[variant]
         fresh = set(units).difference(known)
         if len(known) + len(fresh) > CACHED_UNITS:
-            known.clear()
-            fresh = set(units)
+            known, older, fresh = {}, known, set(units)
+            self._known[variant] = known, older
         for unit in fresh:
-            known[unit] = array("i", self._segment(unit, variant)).tobytes()
+            known[unit] = older.get(unit) or array("i", self._segment(unit, variant)).tobytes()
         return b"".join(map(known.__getitem__, units))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
         return b"".join(map(self._surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
     def _segment(self, unit: str, variant: int) -> list[int]:
         """Merge the characters of one unit, the best agenda item first."""
-        rank = self._ranks.get
-        key = crc32(unit.encode("utf-8", "surrogatepass"), self._seed * VARIANTS + variant & 0xFFFFFFFF)
+        rank, skips = self._ranks.get, self._skips
+        key = crc32(unit.encode("utf-8", "surrogatepass"), variant) % SKIP_SLOTS
         if len(unit) > SHORT_UNIT:
             symbols = self._merge_long(unit, key)
         else:
@@ -100,7 +102,7 @@ class PieceCodec:
             agenda = [rank(left + right, NO_MERGE) for left, right in pairwise(unit)]
             while agenda and (best := min(agenda)) < NO_MERGE:
                 at = agenda.index(best)
-                if self._limit and self._skipped(best, at, key):
+                if skips[(best * 31 + at * 4099 + key) % SKIP_SLOTS]:
                     agenda[at] = NO_MERGE
                     continue
                 merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
@@ -117,10 +119,6 @@ class PieceCodec:
                 ids += [self._bytes[byte] for byte in symbol.replace(LITERAL, SPACE).encode()]
         return ids
 
-    def _skipped(self, rank: int, at: int, key: int) -> bool:
-        """Whether dropout skips this merge: the keyed hash of the merge and its place is below the rate."""
-        return (((rank * 0x9E3779B1 + at * 0x85EBCA77) ^ key) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF < self._limit
-
     def _merge_long(self, unit: str, key: int) -> list[str]:
         """The same merges for a long unit, with the agenda in a heap and the symbols in a linked list."""
         ranks = self._ranks
@@ -142,7 +140,7 @@ class PieceCodec:
             right = after[left]
             if not symbols[left] or right >= len(symbols) or symbols[left] + symbols[right] != merged:
                 continue
-            if self._limit and self._skipped(rank, left, key):
+            if self._skips[(rank * 31 + left * 4099 + key) % SKIP_SLOTS]:
                 continue
             symbols[left], symbols[right] = merged, ""
             after[left] = after[right]
@@ -166,21 +164,26 @@ def _codec(model: bytes, dropout: float, seed: int) -> PieceCodec:
 
 
 def encoder(model: bytes, dropout: float = 0.1, seed: int = 0) -> Callable[[Column, Column], Column]:
-    """A function from a text column and a document key to a column of piece ids.
+    """A function from a text column and a document key to a struct column.
 
-    The key picks one of ``VARIANTS`` dropout variants, so two documents may
-    segment the same word differently; a NULL key is a key like any other.
-    A NULL text gives NULL, an empty text no ids.
+    It holds the piece ``ids`` and ``lossless``, whether they decode to the
+    text again.  The key picks one of ``VARIANTS`` dropout variants, so two
+    documents may segment the same word differently; a NULL key is a key like
+    any other.  A NULL text gives NULL ids, an empty text no ids.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
     def encoded(texts: pa.Array, variants: pa.Array) -> pa.Array:
         codec = _codec(model, dropout, seed)
-        rows = [codec.encode(text.as_py(), variant.as_py()) if text.is_valid else b""
-                for text, variant in zip(texts, variants)]
+        rows, lossless = [], []
+        for value, variant in zip(texts, variants):
+            text = value.as_py() or ""
+            rows.append(codec.encode(text, variant.as_py()))
+            lossless.append(codec.decode(memoryview(rows[-1]).cast("i")) == text)
         starts = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)),
-                                        mask=texts.is_null())
+        ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)),
+                                       mask=texts.is_null())
+        return pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return lambda text, key: encoded(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)).cast("int"))
 
