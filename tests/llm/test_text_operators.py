@@ -192,3 +192,12 @@ def test_classifiers_without_labels_or_documents(spark):
                               toxicity.toxicity_score(model, F.col("text"))).collect()
     assert all(abs(value - 0.5) < 1e-6 for row in scores for value in row)
     assert documents.limit(0).select(quality.quality_score(machine, F.col("text"), F.col("n_chars"))).count() == 0
+
+
+def test_encoded_columns_decode_to_the_text(spark, model):
+    rows = [(1, "Plain words, twice. Plain words, twice."), (2, ""), (3, None), (None, "a ▁ b\n\n  c"), (5, "長い" * 3000)]
+    encoded = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn(
+        "encoded", pieces.encoder(model, 0.3, 1)(F.col("text"), F.col("doc_id")))
+    for row in encoded.withColumn("decoded", pieces.decoder(model)(F.col("encoded.ids"))).collect():
+        assert row["decoded"] == row["text"] and row["encoded"]["lossless"]
+        assert (row["encoded"]["ids"] is None) == (row["text"] is None)
