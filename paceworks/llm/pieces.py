@@ -2,9 +2,13 @@
 
 Works on the merge (BPE) kind of SentencePiece model with byte fallback.  An
 agenda holds the possible merges of neighbouring symbols; the best comes first.
-With dropout, each merge that comes up is skipped when a keyed hash of it
-falls below the rate.  The segmentation then varies with the seed and the
-document, is the same in every run, and still decodes to the same text.
+With dropout, each merge that comes up is skipped at the given rate, by numbers
+drawn from the seed, the document and the word's place in it.  So every
+occurrence of a word has a segmentation of its own, which is the same in every
+run and still decodes to the same text.
+
+What is drawn is how many merges pass until the next one is skipped.  Most
+words have fewer merges than that, and take their usual pieces from a cache.
 """
 
 from __future__ import annotations
@@ -12,8 +16,10 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import pairwise, repeat, takewhile
+from math import inf, log, log1p, nan
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -22,18 +28,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from paceworks.llm.textbatch import mixed
+
 SPACE = "▁"
 #: Stands for a literal "▁" of the text, which is encoded as its bytes. No valid text holds it.
 LITERAL = "\ud800"
-#: Documents share so many dropout variants, so that a common word is segmented once for each.
-VARIANTS = 2
-#: Segmented units kept for each variant by a worker, in each of two generations.
+#: Segmented units kept by a worker, in each of two generations; and as many with skipped merges.
 CACHED_UNITS = 150_000
-#: Size of the table of keyed hashes that dropout looks up.
-SKIP_SLOTS = 1 << 16
 #: Units of up to so many characters keep their agenda in a plain list, which is faster for them.
+#: Longer ones rarely repeat a segmentation with skipped merges, so it is not cached.
 SHORT_UNIT = 40
 NO_MERGE = 1 << 40
+#: A unit's piece ids as bytes, and how many merges came up.
+Segmented = tuple[bytes, float]
+#: Stands for a unit whose usual pieces are not cached; no number of merges compares with NaN.
+UNKNOWN: Segmented = b"", nan
 
 #: Ways to cut a text into units that no piece crosses, finest first.
 UNIT_PATTERNS = (
@@ -43,6 +52,14 @@ UNIT_PATTERNS = (
 )
 
 
+def _with(cache: tuple[dict, dict], name: Hashable, value: Segmented) -> tuple[dict, dict]:
+    """The two generations of a cache after an addition; a full one turns into the older one."""
+    if len(cache[0]) >= CACHED_UNITS:
+        cache = {}, cache[0]
+    cache[0][name] = value
+    return cache
+
+
 class PieceCodec:
     """Encodes texts to piece ids and back, for one model file's bytes."""
 
@@ -69,41 +86,81 @@ class PieceCodec:
         self._units = next(p for p in UNIT_PATTERNS if all(p.fullmatch(piece) for piece in scores))
         ranked = sorted(scores, key=lambda piece: (-scores[piece], self._ids[piece]))
         self._ranks = {piece: rank for rank, piece in enumerate(ranked)}
-        limit = int(dropout * 2**32)
-        self._skips = bytes(crc32(slot.to_bytes(4, "little"), seed & 0xFFFFFFFF) < limit for slot in range(SKIP_SLOTS))
-        self._known: list[tuple[dict[str, bytes], dict[str, bytes]]] = [({}, {}) for _ in range(VARIANTS)]
+        self._seed = mixed(np.array([seed % 2**64], np.uint64))
+        self._dropout = dropout
+        #: Turns the logarithm of a number drawn from 0 to 1 into how many merges pass before one is skipped.
+        self._scale = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self._known: tuple[dict[str, Segmented], dict[str, Segmented]] = {}, {}
+        self._varied: tuple[dict[tuple[str, int], Segmented], dict[tuple[str, int], Segmented]] = {}, {}
 
-    def encode(self, text: str, variant: int = 0) -> bytes:
-        """The piece ids of a text, as 32-bit integers in a row; an empty text has none."""
+    def encode(self, text: str, key: int = 0) -> bytes:
+        """The piece ids of a text, as 32-bit integers in a row; an empty text has none.  Dropout depends on the key."""
         if not text:
             return b""
         units = self._units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        known, older = self._known[variant]
-        fresh = set(units).difference(known)
-        if len(known) + len(fresh) > CACHED_UNITS:
-            known, older, fresh = {}, known, set(units)
-            self._known[variant] = known, older
-        for unit in fresh:
-            known[unit] = older.get(unit) or array("i", self._segment(unit, variant)).tobytes()
-        return b"".join(map(known.__getitem__, units))
+        if self._dropout:
+            places = np.arange(len(units), dtype=np.uint64)
+            drawn = mixed(mixed(self._seed ^ np.array([key % 2**64], np.uint64)) + places)
+            skips = np.floor(np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) * self._scale)
+        else:
+            drawn, skips = np.zeros(len(units), np.uint64), np.full(len(units), inf)
+        found = list(map(self._known[0].get, units, repeat(UNKNOWN)))
+        rows = list(map(itemgetter(0), found))
+        usual = skips >= np.fromiter(map(itemgetter(1), found), float, len(found))
+        other = np.flatnonzero(~usual)
+        for at, skip, state in zip(other.tolist(), skips[other].tolist(), drawn[other].tolist()):
+            rows[at] = self._unit_ids(units[at], skip, state)
+        return b"".join(rows)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
         return b"".join(map(self._surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
-    def _segment(self, unit: str, variant: int) -> list[int]:
-        """Merge the characters of one unit, the best agenda item first."""
-        rank, skips = self._ranks.get, self._skips
-        key = crc32(unit.encode("utf-8", "surrogatepass"), variant) % SKIP_SLOTS
+    def _skips(self, skip: float, state: int) -> Iterator[float]:
+        """Which of the merges that come up are skipped: ``skip``, and those drawn after it."""
+        while True:
+            yield skip
+            state = (state * 6364136223846793005 + 1442695040888963407) % 2**64
+            skip += 1 + int(log(((state >> 11) + 1) * 2.0**-53) * self._scale)
+
+    def _unit_ids(self, unit: str, skip: float, state: int) -> bytes:
+        """The piece ids of a unit whose merge number ``skip`` is the first to be skipped, if it has so many."""
+        found = self._known[0].get(unit) or self._known[1].get(unit)
+        if found is UNKNOWN:
+            found = self._segment(unit, repeat(inf))
+            self._known = _with(self._known, unit, found)
+        known, skipped = found, 0
+        for place in self._skips(skip, state):
+            if found and place >= found[1]:
+                if not skipped:
+                    self._known = _with(self._known, unit, found)
+                return found[0]
+            if not found or len(unit) > SHORT_UNIT:
+                break
+            skipped |= 1 << int(place)
+            found = self._varied[0].get((unit, skipped)) or self._varied[1].get((unit, skipped))
+        found = self._segment(unit, self._skips(skip, state))
+        if not known:
+            # Most units occur once: their usual pieces are worked out when they come up again.
+            self._known = _with(self._known, unit, found if skip >= found[1] else UNKNOWN)
+        if skip < found[1] and len(unit) <= SHORT_UNIT:
+            skipped = sum(1 << int(place) for place in takewhile(lambda place: place < found[1], self._skips(skip, state)))
+            self._varied = _with(self._varied, (unit, skipped), found)
+        return found[0]
+
+    def _segment(self, unit: str, skips: Iterator[float]) -> Segmented:
+        """Merge the characters of one unit, the best agenda item first, but skip the merges numbered in ``skips``."""
         if len(unit) > SHORT_UNIT:
-            symbols = self._merge_long(unit, key)
+            symbols, merges = self._merge_long(unit, skips)
         else:
-            symbols = list(unit)
+            rank = self._ranks.get
+            symbols, merges, skip = list(unit), 0, next(skips)
             agenda = [rank(left + right, NO_MERGE) for left, right in pairwise(unit)]
             while agenda and (best := min(agenda)) < NO_MERGE:
                 at = agenda.index(best)
-                if skips[(best * 31 + at * 4099 + key) % SKIP_SLOTS]:
-                    agenda[at] = NO_MERGE
+                merges += 1
+                if merges > skip:
+                    agenda[at], skip = NO_MERGE, next(skips)
                     continue
                 merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
                 del agenda[at]
@@ -117,15 +174,16 @@ class PieceCodec:
                 ids.append(self._ids[symbol])
             else:
                 ids += [self._bytes[byte] for byte in symbol.replace(LITERAL, SPACE).encode()]
-        return ids
+        return array("i", ids).tobytes(), merges
 
-    def _merge_long(self, unit: str, key: int) -> list[str]:
+    def _merge_long(self, unit: str, skips: Iterator[float]) -> tuple[list[str], int]:
         """The same merges for a long unit, with the agenda in a heap and the symbols in a linked list."""
         ranks = self._ranks
         symbols: list[str] = list(unit)
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         agenda: list[tuple[int, int, str]] = []
+        merges, skip = 0, next(skips)
 
         def offer(left: int) -> None:
             if left >= 0 and after[left] < len(symbols):
@@ -136,11 +194,13 @@ class PieceCodec:
         for left in range(len(symbols) - 1):
             offer(left)
         while agenda:
-            rank, left, merged = heapq.heappop(agenda)
+            _, left, merged = heapq.heappop(agenda)
             right = after[left]
             if not symbols[left] or right >= len(symbols) or symbols[left] + symbols[right] != merged:
                 continue
-            if self._skips[(rank * 31 + left * 4099 + key) % SKIP_SLOTS]:
+            merges += 1
+            if merges > skip:
+                skip = next(skips)
                 continue
             symbols[left], symbols[right] = merged, ""
             after[left] = after[right]
@@ -148,7 +208,7 @@ class PieceCodec:
                 before[after[right]] = left
             offer(before[left])
             offer(left)
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], merges
 
 
 _codecs: dict[tuple, PieceCodec] = {}
@@ -167,25 +227,25 @@ def encoder(model: bytes, dropout: float = 0.1, seed: int = 0) -> Callable[[Colu
     """A function from a text column and a document key to a struct column.
 
     It holds the piece ``ids`` and ``lossless``, whether they decode to the
-    text again.  The key picks one of ``VARIANTS`` dropout variants, so two
-    documents may segment the same word differently; a NULL key is a key like
-    any other.  A NULL text gives NULL ids, an empty text no ids.
+    text again.  Dropout is drawn anew for every key and place in the text, so
+    a word's segmentation varies within and between documents; a NULL key is a
+    key like any other.  A NULL text gives NULL ids, an empty text no ids.
     """
 
     @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
-    def encoded(texts: pa.Array, variants: pa.Array) -> pa.Array:
+    def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
         codec = _codec(model, dropout, seed)
         rows, lossless = [], []
-        for value, variant in zip(texts, variants):
+        for value, key in zip(texts, keys):
             text = value.as_py() or ""
-            rows.append(codec.encode(text, variant.as_py()))
+            rows.append(codec.encode(text, key.as_py()))
             lossless.append(codec.decode(memoryview(rows[-1]).cast("i")) == text)
         starts = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)),
                                        mask=texts.is_null())
         return pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
-    return lambda text, key: encoded(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)).cast("int"))
+    return lambda text, key: encoded(text, F.xxhash64(key))
 
 
 def decoder(model: bytes) -> Callable[[Column], Column]:

@@ -46,6 +46,17 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(model):
     assert len({bytes(codec.encode(text)) for codec in [plain, *dropped]}) == 3
 
 
+def test_dropout_varies_within_and_between_documents(model):
+    from sentencepiece import SentencePieceProcessor
+    word, codec = "considerable", pieces.PieceCodec(model, 0.1, 1)
+    text = " ".join([word] * 2000)
+    rows = [codec.encode(text, key) for key in range(3)]
+    assert len(set(rows)) == 3 and rows[:2] == [pieces.PieceCodec(model, 0.1, 1).encode(text, key) for key in (0, 1)]
+    assert len({codec.encode(word, key) for key in range(300)}) > 5
+    sampled = SentencePieceProcessor(model_proto=model).encode(text, enable_sampling=True, alpha=0.1, nbest_size=-1)
+    assert abs(len(rows[0]) / 4 / len(sampled) - 1) < 0.1
+
+
 def test_encoded_documents_are_lossless(spark, model):
     rows = jobs.encode_documents(_documents(spark, ODD_TEXTS)).collect()
     assert len(rows) == len(ODD_TEXTS) and all(row["lossless"] for row in rows)
