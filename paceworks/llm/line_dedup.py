@@ -7,8 +7,9 @@ of words in order of rarity.  The join passes pairs whose lengths, places of
 the shared word and parity bits allow the similarity.  Lines with such a
 partner are joined again with their whole word sets, and compared exactly.
 
-Order is by ``doc_id`` and place in the document.  Words are hashed to 32
-bits and compared by hash.
+Order is by ``doc_id`` and place in the document.  Words are compared by
+their 64-bit hashes.  Half of a hash serves to find lines that may share a
+word, never to tell that they do.
 """
 
 from __future__ import annotations
@@ -27,22 +28,21 @@ from paceworks.session import shared_dir
 SIMILARITY = 0.8
 #: Words share so many counters of their frequency. A clash only makes a word look less rare.
 COUNTERS = 1 << 22
-_TOKEN = np.uint64(0xFFFFFFFF)
 _KEY = np.uint64((1 << 40) - 1)
 
 #: ``words`` names the line's word set. ``place`` packs the set's size, the word's rank in it and the line's number.
-PREFIX_ROWS = "word bigint, words int, parity bigint, place bigint, doc_id bigint"
+PREFIX_ROWS = "word bigint, words bigint, parity bigint, place bigint, doc_id bigint"
 PREFIX_COLUMNS = ("word", "words", "parity", "place", "doc_id")
 
 
 def _line_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and number of every line, then the 32-bit hash and line of every word."""
+    """Text and number of every line, then the hash and line of every word."""
     begins = np.unique(np.concatenate([starts[:-1], np.flatnonzero(data == 10) + 1]))
     begins = begins[begins < len(data)]
     owner = np.searchsorted(starts, begins, "right") - 1
     number = np.arange(len(begins)) - np.searchsorted(begins, starts[owner])
     hashes, line = word_hashes(data, np.append(begins, len(data)))
-    return owner, number, hashes & _TOKEN, line
+    return owner, number, hashes, line
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -68,11 +68,20 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
     return rarity
 
 
-def _ordered_sets(rarity: np.ndarray, hashes: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct words of each line, rarest first, as (rarity, hash) keys; and their lines."""
+def _ordered_sets(rarity: np.ndarray, hashes: np.ndarray, line: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each line, rarest first: (rarity, half hash) keys, whole hashes and lines."""
     ranks = rarity[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
-    keys = np.unique(line.astype(np.uint64) << np.uint64(40) | ranks << np.uint64(32) | hashes)
-    return keys & _KEY, (keys >> np.uint64(40)).astype(np.int64)
+    packed = line.astype(np.uint64) << np.uint64(40) | ranks << np.uint64(32) | hashes >> np.uint64(32)
+    order = np.argsort(packed)
+    keys, words = packed[order], hashes[order]
+    if np.any((keys[1:] == keys[:-1]) & (words[1:] != words[:-1])):
+        order = np.lexsort((hashes, packed))
+        keys, words = packed[order], hashes[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (words[1:] != words[:-1])
+    keys = keys[new]
+    return keys & _KEY, words[new], (keys >> np.uint64(40)).astype(np.int64)
 
 
 def _prefix_size(size: np.ndarray) -> np.ndarray:
@@ -90,11 +99,11 @@ def _prefix_rows(rarity: np.ndarray) -> Callable:
                 owner, number, hashes, line = _line_words(part.data, part.starts)
                 if not len(hashes):
                     continue
-                words, line = _ordered_sets(rarity, hashes, line)
+                keys, words, line = _ordered_sets(rarity, hashes, line)
                 starts = np.flatnonzero(np.diff(line, prepend=-1))
                 used, size = line[starts], np.diff(np.append(starts, len(line)))
                 spread = mixed(words)
-                name = mixed(np.add.reduceat(spread, starts)).astype(np.int32)
+                name = mixed(np.add.reduceat(spread, starts)).astype(np.int64)
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), starts).astype(np.int64)
                 doc, place = ids[part.first + owner[used]], number[used]
                 first = np.zeros(len(used), bool)
@@ -104,12 +113,14 @@ def _prefix_rows(rarity: np.ndarray) -> Callable:
                 first[order[0]] = True
                 at = np.repeat(np.arange(len(used)), size)
                 depth = np.arange(len(words)) - starts[at]
-                chosen = np.flatnonzero(first[at] & (depth < _prefix_size(size)[at]))
+                # Two words of a line with the same key give one row, or the line would meet itself.
+                fresh = (depth == 0) | (np.diff(keys, prepend=keys[0]) != 0)
+                chosen = np.flatnonzero(first[at] & fresh & (depth < _prefix_size(size)[at]))
                 at, again = at[chosen], np.flatnonzero(~first)
                 both = np.concatenate([at, again])
                 packed = np.concatenate([size[at] << 44 | depth[chosen] << 24, np.zeros(len(again), np.int64)])
                 yield pa.record_batch({
-                    "word": pa.array(np.concatenate([words[chosen].astype(np.int64), parity[again]])),
+                    "word": pa.array(np.concatenate([keys[chosen].astype(np.int64), parity[again]])),
                     "words": pa.array(name[both]), "parity": pa.array(parity[both]),
                     "place": pa.array(packed | place[both]), "doc_id": pa.array(doc[both])})
 
@@ -173,7 +184,7 @@ def _whole_sets(rarity: np.ndarray) -> Callable:
             ids, chosen = batch.column("doc_id").to_numpy(), batch.column("_chosen")
             for part in text_slices(batch.column("text")):
                 owner, number, hashes, line = _line_words(part.data, part.starts)
-                words, line = _ordered_sets(rarity, hashes, line)
+                _, words, line = _ordered_sets(rarity, hashes, line)
                 begin = np.searchsorted(owner, np.arange(len(part)))
                 picked = chosen.slice(part.first, len(part))
                 pairs = picked.flatten()
@@ -181,7 +192,7 @@ def _whole_sets(rarity: np.ndarray) -> Callable:
                 places = pairs.field("line").to_numpy()
                 at = begin[text] + places
                 low, high = np.searchsorted(line, at), np.searchsorted(line, at, "right")
-                sets = {key: np.sort((words[a:b] & _TOKEN).astype(np.uint32)).tobytes()
+                sets = {key: words[a:b].tobytes()
                         for key, a, b in zip(at.tolist(), low.tolist(), high.tolist())}
                 yield pa.record_batch({
                     "word": pairs.field("word"), "doc_id": pa.array(ids[part.first + text]), "line": pa.array(places),
@@ -197,7 +208,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for word, doc, line, packed in zip(*(table[c].to_pylist() for c in ("word", "doc_id", "line", "words"))):
             if word != current:
                 current, earlier = word, []
-            tokens = frozenset(memoryview(packed).cast("I"))
+            tokens = frozenset(memoryview(packed).cast("Q"))
             for other in earlier:
                 if min(len(tokens), len(other)) >= SIMILARITY * max(len(tokens), len(other)) - 1e-9:
                     shared = len(tokens & other)

@@ -6,11 +6,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from paceworks.llm import decontamination, jobs, line_dedup, pieces, quality, simhash, token_counts, toxicity
+from paceworks.llm import decontamination, jobs, line_dedup, pieces, quality, simhash, textbatch, token_counts, toxicity
 from tests.conftest import data_dir
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, word string"
@@ -111,6 +112,20 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert kept[9]["text"] == "\n".join(line for at, line in enumerate(texts[9].split("\n")) if (9, at) not in want)
 
 
+@pytest.mark.parametrize("half", [0, 32])
+def test_different_words_with_half_a_hash_in_common_are_no_repeat(spark, half):
+    names = [f"w{n}" for n in range(400_000)]
+    data = np.frombuffer(" ".join(names).encode(), np.uint8)
+    halves = textbatch.word_hashes(data, np.array([0, len(data)]))[0] >> np.uint64(half) & np.uint64(0xFFFFFFFF)
+    order = np.argsort(halves)
+    at = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    one, other = names[order[at]], names[order[at + 1]]
+    texts = [one, other, f"a b c {one}", f"a b c {other}", f"{one} {other}", f"{other} {one}"]
+    got = {(row["doc_id"], line) for row in line_dedup.repeated_lines(_documents(spark, texts)).collect()
+           for line in row["repeated"]}
+    assert got == _jaccard_repeats(texts) == {(5, 0)}
+
+
 def test_simhash_groups_equal_all_pairs(spark):
     def plain(text, n=3):
         words = (text or "").encode().lower().split()
