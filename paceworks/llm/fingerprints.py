@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 SIZES = (64, 512, 4096, 32768)
 HASHES = 3
 ROUNDS = 24
-#: Texts of fewer characters are cut into words, and then into sentences, so that they have several parts.
-WORDS_BELOW, SENTENCES_BELOW = 200, 1500
-#: Longer lines are cut at their sentence ends.
-LONG_LINE = 1000
-SENTENCE_END = r"[.!?]\s+|\n"
+#: Words end at spaces and line breaks; in scripts without spaces, every character is a word.
+WORD_END = r"(?<=\n)|[^\S\n]+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+#: One word in so many ends a paragraph by its hash, so that texts without sentence ends have several parts.
+CHOSEN_WORDS = 8
+#: The first words of a text are paragraphs of their own, so that texts of a few words have several parts too.
+FIRST_WORDS = 8
 
 CELL = "struct<cell: int, count: int, digest: bigint, mark: bigint>"
 
@@ -32,15 +33,24 @@ CELL = "struct<cell: int, count: int, digest: bigint, mark: bigint>"
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; a NULL or blank text has none.
 
-    Lines are paragraphs.  Long lines and short texts are cut at sentence
-    ends too, and the shortest texts at every space.
+    A paragraph ends with a line, with a sentence, or with a word whose hash
+    meets a fixed condition; the first few words stand alone.  The length of
+    the text plays no part, so unchanged parts of an edited text keep their
+    digests.
     """
-    text = F.coalesce(text, F.lit(""))
-    lines = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.length(line) > LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line))))
-    parts = (F.when(F.length(text) < WORDS_BELOW, F.split(text, r"\s+"))
-             .when(F.length(text) < SENTENCES_BELOW, F.split(text, SENTENCE_END)).otherwise(lines))
-    return F.array_distinct(F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.xxhash64(part)))
+    def ends(word: Column) -> Column:
+        return word.rlike(r"[.!?\n]$") | (F.pmod(F.xxhash64(word), F.lit(CHOSEN_WORDS)) == 0)
+
+    def digests(words: Column) -> Column:
+        size = F.size(words)
+        stops = F.filter(F.sequence(F.lit(1), size), lambda at: (at <= FIRST_WORDS) | (at == size) | ends(F.get(words, at - 1)))
+        return _let(stops, lambda stops: F.transform(stops, lambda stop, n: _let(
+            F.when(n == 0, F.lit(0)).otherwise(F.get(stops, n - 1)),
+            lambda before: F.xxhash64(F.array_join(F.slice(words, before + 1, stop - before), " ")))))
+
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_END), lambda word: F.trim(word) != "")
+    return F.array_distinct(_let(words, lambda words: F.when(F.size(words) == 0, F.array().cast("array<bigint>"))
+                                 .otherwise(digests(words))))
 
 
 def _entries(digest: Column, sign: Column | int, size: int) -> Column:

@@ -42,6 +42,20 @@ def test_sketches_give_back_the_differing_paragraphs(spark):
     assert got[4]["found"] is None
 
 
+def test_unchanged_parts_keep_their_digests_at_any_length(spark):
+    def words(n):
+        return " ".join(f"word{at}" for at in range(n))
+
+    lines = "\n".join(f"Line {n} has one sentence. And it has another" for n in range(60))
+    pairs = [(lines[:1510], lines[:1490]), (words(30)[:205], words(30)[:195]), (words(900), "new start " + words(900)),
+             ("漢字仮名交じり文" * 9 + "終わり", "漢字仮名交じり文" * 9 + "始まり"), ("one two three", "one two four")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        fingerprints.paragraph_digests(F.col("a")).alias("a"), fingerprints.paragraph_digests(F.col("b")).alias("b"))
+    for row in rows.collect():
+        left, right = set(row["a"]), set(row["b"])
+        assert len(left & right) >= 0.5 * len(left | right)
+
+
 def test_windows_read_back_to_the_conversation(spark):
     control = "<|im_end|>\n<|im_start|>assistant ok <\\| %0A"
     turns = [(1, 0, "system", "rules"), *[(1, n, ("user", "assistant")[n % 2 == 0], f"turn {n} " * 40) for n in range(1, 30)],
