@@ -1,18 +1,20 @@
 """The operators bound to a folder of tables: functions of ``(spark, source_dir)``.
 
-``source_dir`` holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as
-Parquet.  Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
+``source_dir`` holds ``documents``, ``labels``, ``pages``, ``benchmark`` and
+``embeddings`` as Parquet.  Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceworks.llm import (decontamination, labelled, line_dedup, pieces, quality, simhash, token_counts, toxicity,
-                           url_rules)
+from paceworks.llm import (clusters, codebooks, decontamination, labelled, line_dedup, neighbours, pieces, quality, simhash,
+                           token_counts, toxicity, url_rules)
+from paceworks.llm.vectors import is_usable, whole_components
 from paceworks.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -20,6 +22,13 @@ TOXICITY_THRESHOLD = 0.5
 SIMHASH_SHINGLE, SIMHASH_BITS = 3, 2
 TOKEN_LIMIT = 1024
 DROPOUT, DROPOUT_SEED = 0.1, 17
+DIMENSIONS = 64
+CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS = 16, 64, 2
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
+#: One vector in so many is looked up, and so many neighbours are returned.
+QUERY_STEP, NEIGHBOURS = 100, 10
+#: How much the triangle inequality is relaxed. Measured recall is 0.99 or more on unit vectors of 64 dimensions.
+RELAXATION = 4.0
 HOST_RULES = (
     url_rules.HostRule("net", "/", url_rules.BLOCK),
     url_rules.HostRule("example.net", "/en/", url_rules.ALLOW),
@@ -116,3 +125,47 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("overlap.items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("overlap")).alias("contaminated"))
+
+
+def _whole_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable embeddings with whole-number ``components``."""
+    embeddings = read(spark, source_dir, "embeddings").where(is_usable(F.col("embedding"), DIMENSIONS))
+    return embeddings.select("vec_id", "label", whole_components(F.col("embedding")).alias("components"))
+
+
+def _digest(numbers: list[int]) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding as a short code, with its coding error and that of all vectors with its label."""
+    vectors = _whole_vectors(spark, source_dir)
+    books = codebooks.train_codebooks(vectors, "vec_id", CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS)
+    coded = vectors.select("vec_id", "label", codebooks.vector_code(F.col("components"), books).alias("coded")).select(
+        "vec_id", "label", "coded.*").checkpoint()
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(errors, coded["label"].eqNullSafe(errors["_label"])).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(_digest(books.astype(int).ravel().tolist())).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with squared distances and a digest of the centroid."""
+    found = clusters.cluster_vectors(_whole_vectors(spark, source_dir), "vec_id", CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+
+    return found.members.select(
+        "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("bigint").alias("inertia"),
+        of_cluster([_digest(centroid) for centroid in found.centroids], "string").alias("centroid_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest embeddings of every hundredth one."""
+    embeddings = read(spark, source_dir, "embeddings").where(
+        is_usable(F.col("embedding"), DIMENSIONS) & F.exists("embedding", lambda x: x != 0))
+    vectors = embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest_neighbours(vectors, vectors.where(F.col("id") % QUERY_STEP == 0), NEIGHBOURS, RELAXATION)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
