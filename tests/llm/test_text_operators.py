@@ -93,13 +93,13 @@ def _jaccard_repeats(texts):
 
 def test_repeated_lines_equal_all_pairs(spark):
     random_ = random.Random(3)
-    base = [_words(random_, n) for n in (1, 4, 5, 9, 20, 60)]
+    base = [_words(random_, n) for n in (1, 4, 5, 9, 20, 60, 75, 90, 170)]
     texts = [None, "", "\n\n"]
-    for _ in range(60):
+    for _ in range(90):
         lines = []
         for line in random_.sample(base, 3):
             words = line.split()
-            for _ in range(random_.randrange(4)):
+            for _ in range(random_.randrange(4 + len(words) // 5)):
                 words[random_.randrange(len(words))] = _words(random_, 1)
             lines.append(" ".join(words))
         texts.append("\n".join(lines))
@@ -112,6 +112,17 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert kept[9]["text"] == "\n".join(line for at, line in enumerate(texts[9].split("\n")) if (9, at) not in want)
 
 
+def test_lines_around_one_rare_word_are_all_compared(spark):
+    random_ = random.Random(8)
+    texts = []
+    for _ in range(150):
+        words = random_.sample([f"common{n}" for n in range(14)], 9)
+        texts.append("\n".join([" ".join(["rare", *words]), " ".join(sorted(words))]))
+    got = {(row["doc_id"], at) for row in line_dedup.repeated_lines(_documents(spark, texts)).collect() for at in row["repeated"]}
+    want = _jaccard_repeats(texts)
+    assert got == want and 20 < len(want) < 290
+
+
 @pytest.mark.parametrize("half", [0, 32])
 def test_different_words_with_half_a_hash_in_common_are_no_repeat(spark, half):
     names = [f"w{n}" for n in range(400_000)]
