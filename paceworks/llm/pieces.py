@@ -7,23 +7,22 @@ drawn from the seed, the document and the word's place in it.  So every
 occurrence of a word has a segmentation of its own, which is the same in every
 run and still decodes to the same text.
 
-What is drawn is how many merges pass until the next one is skipped.  Most
-words have fewer merges than that, and take their usual pieces from a cache.
+The words of many texts are merged in step: in every step, each word takes the
+best item of its own agenda.  So a task's work is a few operations on whole
+arrays, not one for each word.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from array import array
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from itertools import pairwise, repeat, takewhile
-from math import inf, log, log1p, nan
-from operator import itemgetter
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,16 +32,13 @@ from paceworks.llm.textbatch import mixed
 SPACE = "▁"
 #: Stands for a literal "▁" of the text, which is encoded as its bytes. No valid text holds it.
 LITERAL = "\ud800"
-#: Segmented units kept by a worker, in each of two generations; and as many with skipped merges.
-CACHED_UNITS = 150_000
-#: Units of up to so many characters keep their agenda in a plain list, which is faster for them.
-#: Longer ones rarely repeat a segmentation with skipped merges, so it is not cached.
-SHORT_UNIT = 40
-NO_MERGE = 1 << 40
-#: A unit's piece ids as bytes, and how many merges came up.
-Segmented = tuple[bytes, float]
-#: Stands for a unit whose usual pieces are not cached; no number of merges compares with NaN.
-UNKNOWN: Segmented = b"", nan
+#: Units up to each of these lengths are merged together; a longer one on its own, with its agenda in a heap.
+UNIT_WIDTHS = (4, 8, 12, 20, 32)
+#: Units merged at a time, and characters of texts taken together.
+UNIT_BLOCK, TEXT_BLOCK = 50_000, 1 << 19
+NO_MERGE = np.int32(2**31 - 1)
+#: Symbols from here on are characters that no piece holds.
+FOREIGN = 1 << 21
 
 #: Ways to cut a text into units that no piece crosses, finest first.
 UNIT_PATTERNS = (
@@ -52,21 +48,13 @@ UNIT_PATTERNS = (
 )
 
 
-def _with(cache: tuple[dict, dict], name: Hashable, value: Segmented) -> tuple[dict, dict]:
-    """The two generations of a cache after an addition; a full one turns into the older one."""
-    if len(cache[0]) >= CACHED_UNITS:
-        cache = {}, cache[0]
-    cache[0][name] = value
-    return cache
-
-
 class PieceCodec:
     """Encodes texts to piece ids and back, for one model file's bytes."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         known = SentencePieceProcessor(model_proto=model)
         scores: dict[str, float] = {}
-        self._ids: dict[str, int] = {}
+        ids: dict[str, int] = {}
         self._surface: list[bytes] = []
         self._bytes: dict[int, int] = {}
         for number in range(len(known)):
@@ -79,136 +67,174 @@ class PieceCodec:
                 self._surface.append(b"")
             else:
                 scores[piece] = known.get_score(number)
-                self._ids[piece] = number
+                ids[piece] = number
                 self._surface.append(piece.replace(SPACE, " ").encode())
         if len(self._bytes) < 256:
             raise ValueError("the model has no byte fallback, so it cannot encode every text losslessly")
         self._units = next(p for p in UNIT_PATTERNS if all(p.fullmatch(piece) for piece in scores))
-        ranked = sorted(scores, key=lambda piece: (-scores[piece], self._ids[piece]))
-        self._ranks = {piece: rank for rank, piece in enumerate(ranked)}
         self._seed = mixed(np.array([seed % 2**64], np.uint64))
         self._dropout = dropout
-        #: Turns the logarithm of a number drawn from 0 to 1 into how many merges pass before one is skipped.
-        self._scale = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
-        self._known: tuple[dict[str, Segmented], dict[str, Segmented]] = {}, {}
-        self._varied: tuple[dict[tuple[str, int], Segmented], dict[tuple[str, int], Segmented]] = {}, {}
-
-    def encode(self, text: str, key: int = 0) -> bytes:
-        """The piece ids of a text, as 32-bit integers in a row; an empty text has none.  Dropout depends on the key."""
-        if not text:
-            return b""
-        units = self._units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        if self._dropout:
-            places = np.arange(len(units), dtype=np.uint64)
-            drawn = mixed(mixed(self._seed ^ np.array([key % 2**64], np.uint64)) + places)
-            skips = np.floor(np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) * self._scale)
-        else:
-            drawn, skips = np.zeros(len(units), np.uint64), np.full(len(units), inf)
-        found = list(map(self._known[0].get, units, repeat(UNKNOWN)))
-        rows = list(map(itemgetter(0), found))
-        usual = skips >= np.fromiter(map(itemgetter(1), found), float, len(found))
-        other = np.flatnonzero(~usual)
-        for at, skip, state in zip(other.tolist(), skips[other].tolist(), drawn[other].tolist()):
-            rows[at] = self._unit_ids(units[at], skip, state)
-        return b"".join(rows)
+        # Pieces are numbered by rank, the best first; the characters that only occur inside pieces follow.
+        ranked = sorted(scores, key=lambda piece: (-scores[piece], ids[piece]))
+        self._names = [*ranked, *sorted({char for piece in ranked for char in piece} - set(ranked))]
+        number = {name: at for at, name in enumerate(self._names)}
+        self._ids = np.full(len(self._names), -1, np.int32)
+        self._ids[:len(ranked)] = [ids[piece] for piece in ranked]
+        self._symbols = np.arange(FOREIGN, FOREIGN + 0x110000, dtype=np.int64)
+        for name, at in number.items():
+            if len(name) == 1:
+                self._symbols[ord(name)] = at
+        pairs = {number[piece[:cut]] << 22 | number[piece[cut:]]: number[piece] for piece in ranked
+                 for cut in range(1, len(piece)) if piece[:cut] in number and piece[cut:] in number}
+        self._pairs = np.array([*sorted(pairs), 2**62], np.int64)
+        self._merged = np.array([*(pairs[pair] for pair in sorted(pairs)), NO_MERGE], np.int32)
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """The piece ids of a text; an empty text has none.  Dropout depends on the key."""
+        return self.encode_all([text], [key])[0]
+
+    def encode_all(self, texts: Sequence[str], keys: Sequence[int]) -> list[np.ndarray]:
+        """The piece ids of each text."""
+        marked = [SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE) if text else "" for text in texts]
+        sizes = [np.fromiter(map(len, self._units.findall(text)), np.int64) for text in marked]
+        states = mixed(self._seed ^ np.array([key % 2**64 for key in keys], np.uint64))
+        drawn = np.concatenate([mixed(state + np.arange(len(size), dtype=np.uint64)) for state, size in zip(states, sizes)])
+        symbols = self._symbols[np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        size = np.concatenate(sizes)
+        starts = np.cumsum(size) - size
+        kept, left = [], np.zeros(len(size), np.int64)
+        for low in range(0, len(size), UNIT_BLOCK):
+            block = slice(low, low + UNIT_BLOCK)
+            found, left[block] = self._merge_units(symbols, starts[block], size[block], drawn[block])
+            kept.append(found)
+        ends = np.cumsum([len(one) for one in sizes])
+        merged = np.concatenate([[0], np.cumsum(left)])[ends]
+        ids, at = self._piece_ids(np.concatenate(kept) if kept else symbols)
+        return np.split(ids, at[merged[:-1]])
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
         return b"".join(map(self._surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
-    def _skips(self, skip: float, state: int) -> Iterator[float]:
-        """Which of the merges that come up are skipped: ``skip``, and those drawn after it."""
-        while True:
-            yield skip
-            state = (state * 6364136223846793005 + 1442695040888963407) % 2**64
-            skip += 1 + int(log(((state >> 11) + 1) * 2.0**-53) * self._scale)
-
-    def _unit_ids(self, unit: str, skip: float, state: int) -> bytes:
-        """The piece ids of a unit whose merge number ``skip`` is the first to be skipped, if it has so many."""
-        found = self._known[0].get(unit) or self._known[1].get(unit)
-        if found is UNKNOWN:
-            found = self._segment(unit, repeat(inf))
-            self._known = _with(self._known, unit, found)
-        known, skipped = found, 0
-        for place in self._skips(skip, state):
-            if found and place >= found[1]:
-                if not skipped:
-                    self._known = _with(self._known, unit, found)
-                return found[0]
-            if not found or len(unit) > SHORT_UNIT:
-                break
-            skipped |= 1 << int(place)
-            found = self._varied[0].get((unit, skipped)) or self._varied[1].get((unit, skipped))
-        found = self._segment(unit, self._skips(skip, state))
-        if not known:
-            # Most units occur once: their usual pieces are worked out when they come up again.
-            self._known = _with(self._known, unit, found if skip >= found[1] else UNKNOWN)
-        if skip < found[1] and len(unit) <= SHORT_UNIT:
-            skipped = sum(1 << int(place) for place in takewhile(lambda place: place < found[1], self._skips(skip, state)))
-            self._varied = _with(self._varied, (unit, skipped), found)
-        return found[0]
-
-    def _segment(self, unit: str, skips: Iterator[float]) -> Segmented:
-        """Merge the characters of one unit, the best agenda item first, but skip the merges numbered in ``skips``."""
-        if len(unit) > SHORT_UNIT:
-            symbols, merges = self._merge_long(unit, skips)
-        else:
-            rank = self._ranks.get
-            symbols, merges, skip = list(unit), 0, next(skips)
-            agenda = [rank(left + right, NO_MERGE) for left, right in pairwise(unit)]
-            while agenda and (best := min(agenda)) < NO_MERGE:
-                at = agenda.index(best)
-                merges += 1
-                if merges > skip:
-                    agenda[at], skip = NO_MERGE, next(skips)
-                    continue
-                merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
-                del agenda[at]
-                if at:
-                    agenda[at - 1] = rank(symbols[at - 1] + merged, NO_MERGE)
-                if at < len(agenda):
-                    agenda[at] = rank(merged + symbols[at + 1], NO_MERGE)
-        ids = []
-        for symbol in symbols:
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
+    def _best(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two neighbouring symbols merge to, which is also its rank; NO_MERGE if none."""
+        pair = left << 22 | right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], NO_MERGE)
+
+    def _is_skipped(self, drawn: np.ndarray, merges: np.ndarray | int) -> np.ndarray:
+        """Whether dropout skips the merges with these numbers, by a hash of the seed, document, place and number."""
+        skip = mixed(drawn + np.uint64(0x9E3779B97F4A7C15) * np.asarray(merges + 1, np.uint64))
+        return (skip >> np.uint64(11)) * 2.0**-53 < self._dropout
+
+    def _merge_units(self, symbols: np.ndarray, starts: np.ndarray, size: np.ndarray, drawn: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols left of all units in a row, and how many each has."""
+        left, parts = np.zeros(len(size), np.int64), []
+        width = np.searchsorted(UNIT_WIDTHS, size)
+        for at in np.flatnonzero(np.bincount(width, minlength=len(UNIT_WIDTHS) + 1)):
+            units = np.flatnonzero(width == at)
+            if at < len(UNIT_WIDTHS):
+                parts += self._merge_together(symbols, units, starts[units], size[units], drawn[units], UNIT_WIDTHS[at])
             else:
-                ids += [self._bytes[byte] for byte in symbol.replace(LITERAL, SPACE).encode()]
-        return array("i", ids).tobytes(), merges
-
-    def _merge_long(self, unit: str, skips: Iterator[float]) -> tuple[list[str], int]:
-        """The same merges for a long unit, with the agenda in a heap and the symbols in a linked list."""
-        ranks = self._ranks
-        symbols: list[str] = list(unit)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        agenda: list[tuple[int, int, str]] = []
-        merges, skip = 0, next(skips)
+                parts += [(units[n:n + 1], np.array([self._merge_long(symbols[starts[one]:starts[one] + size[one]], drawn[one])]))
+                          for n, one in enumerate(units.tolist())]
+        for units, rows in parts:
+            left[units] = (rows >= 0).sum(1)
+        starts, found = np.cumsum(left) - left, np.zeros(left.sum(), np.int64)
+        for units, rows in parts:
+            row, column = np.nonzero(rows >= 0)
+            found[starts[units[row]] + column] = rows[row, column]
+        return found, left
+
+    def _merge_together(self, symbols: np.ndarray, units: np.ndarray, starts: np.ndarray, size: np.ndarray,
+                        drawn: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merge many units in step: each takes the best item of its agenda, which is a row of ranks, and skips or merges it.
+
+        Symbols stand in rows that are filled up with -1.
+        """
+        columns, done, merges = np.arange(width), [], 0
+        rows = np.where(columns < size[:, None], symbols[np.minimum(starts[:, None] + columns, len(symbols) - 1)], -1)
+        agenda = np.full(rows.shape, NO_MERGE)
+        agenda[:, :-1] = np.where(rows[:, 1:] >= 0, self._best(rows[:, :-1], np.maximum(rows[:, 1:], 0)), NO_MERGE)
+        while len(units):
+            place = agenda.argmin(1)
+            every = np.arange(len(units))
+            best = agenda[every, place]
+            going = best < NO_MERGE
+            if not going.all():
+                done.append((units[~going], rows[~going]))
+                units, rows, agenda, drawn, place, best = (x[going] for x in (units, rows, agenda, drawn, place, best))
+                every = every[:len(units)]
+            skipped = self._is_skipped(drawn, merges) if self._dropout else np.zeros(len(units), bool)
+            merges += 1
+            agenda[every[skipped], place[skipped]] = NO_MERGE
+            at, place, best = every[~skipped], place[~skipped], best[~skipped]
+            behind = columns[:-1] > place[:, None]
+            for table, filler in ((rows, -1), (agenda, NO_MERGE)):
+                some = table[at]
+                some[:, :-1] = np.where(behind, some[:, 1:], some[:, :-1])
+                some[:, -1] = filler
+                table[at] = some
+            rows[at, place] = best
+            before, after = place > 0, rows[at, np.minimum(place + 1, width - 1)]
+            agenda[at[before], place[before] - 1] = self._best(rows[at[before], place[before] - 1], best[before].astype(np.int64))
+            more = (place + 1 < width) & (after >= 0)
+            agenda[at, place] = NO_MERGE
+            agenda[at[more], place[more]] = self._best(best[more].astype(np.int64), after[more])
+        return done
+
+    def _merge_long(self, unit: np.ndarray, drawn: np.uint64) -> list[int]:
+        """The same merges for one long unit, with the agenda in a heap and the symbols in a linked list."""
+        symbols = unit.tolist()
+        count = len(symbols)
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        skipped = self._is_skipped(drawn, np.arange(3 * count)) if self._dropout else np.zeros(3 * count, bool)
+        firsts = self._best(unit[:-1], unit[1:])
+        agenda = [(best, left, symbols[left], symbols[left + 1]) for left, best in enumerate(firsts.tolist()) if best < NO_MERGE]
+        heapq.heapify(agenda)
+        merges = 0
 
         def offer(left: int) -> None:
-            if left >= 0 and after[left] < len(symbols):
-                merged = symbols[left] + symbols[after[left]]
-                if merged in ranks:
-                    heapq.heappush(agenda, (ranks[merged], left, merged))
+            if left >= 0 and after[left] < count:
+                pair = symbols[left] << 22 | symbols[after[left]]
+                at = bisect_left(self._pairs, pair)
+                if self._pairs[at] == pair:
+                    heapq.heappush(agenda, (int(self._merged[at]), left, symbols[left], symbols[after[left]]))
 
-        for left in range(len(symbols) - 1):
-            offer(left)
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
+            best, left, own, other = heapq.heappop(agenda)
             right = after[left]
-            if not symbols[left] or right >= len(symbols) or symbols[left] + symbols[right] != merged:
+            if symbols[left] != own or right >= count or symbols[right] != other:
                 continue
             merges += 1
-            if merges > skip:
-                skip = next(skips)
+            if skipped[merges - 1]:
                 continue
-            symbols[left], symbols[right] = merged, ""
+            symbols[left], symbols[right] = best, -1
             after[left] = after[right]
-            if after[right] < len(symbols):
+            if after[right] < count:
                 before[after[right]] = left
             offer(before[left])
             offer(left)
-        return [symbol for symbol in symbols if symbol], merges
+        return [symbol for symbol in symbols if symbol >= 0]
+
+    def _piece_ids(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of symbols, and where each symbol's ids start; a symbol that is no piece gives its bytes."""
+        inside = symbols < FOREIGN
+        ids = np.where(inside, self._ids[np.where(inside, symbols, 0)], -1)
+        spelled = {}
+        for symbol in np.unique(symbols[ids < 0]).tolist():
+            char = self._names[symbol] if symbol < FOREIGN else chr(symbol - FOREIGN)
+            spelled[symbol] = [self._bytes[byte] for byte in char.replace(LITERAL, SPACE).encode()]
+        size = np.ones(len(symbols), np.int64)
+        others = np.flatnonzero(ids < 0)
+        size[others] = [len(spelled[symbol]) for symbol in symbols[others].tolist()]
+        starts = np.concatenate([[0], np.cumsum(size)])
+        found = np.repeat(ids, size).astype(np.int32)
+        if len(others):
+            own = np.repeat(ids < 0, size)
+            found[own] = [piece for symbol in symbols[others].tolist() for piece in spelled[symbol]]
+        return found, starts
 
 
 _codecs: dict[tuple, PieceCodec] = {}
@@ -223,6 +249,16 @@ def _codec(model: bytes, dropout: float, seed: int) -> PieceCodec:
     return _codecs[key]
 
 
+def _text_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``TEXT_BLOCK`` characters each, or of one longer text."""
+    ends = np.cumsum([size or 0 for size in pc.utf8_length(texts).to_pylist()])
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + TEXT_BLOCK, "right")))
+        yield low, high
+        low = high
+
+
 def encoder(model: bytes, dropout: float = 0.1, seed: int = 0) -> Callable[[Column, Column], Column]:
     """A function from a text column and a document key to a struct column.
 
@@ -236,12 +272,12 @@ def encoder(model: bytes, dropout: float = 0.1, seed: int = 0) -> Callable[[Colu
     def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
         codec = _codec(model, dropout, seed)
         rows, lossless = [], []
-        for value, key in zip(texts, keys):
-            text = value.as_py() or ""
-            rows.append(codec.encode(text, key.as_py()))
-            lossless.append(codec.decode(memoryview(rows[-1]).cast("i")) == text)
-        starts = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)),
+        for low, high in _text_blocks(texts):
+            some = [text or "" for text in texts.slice(low, high - low).to_pylist()]
+            rows += codec.encode_all(some, keys.slice(low, high - low).to_pylist())
+            lossless += [codec.decode(row.tolist()) == text for row, text in zip(rows[low:], some)]
+        starts = np.concatenate([[0], np.cumsum([len(row) for row in rows], dtype=np.int64)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])),
                                        mask=texts.is_null())
         return pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 

@@ -37,12 +37,12 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(model):
     library, plain = SentencePieceProcessor(model_proto=model), pieces.PieceCodec(model)
     dropped = [pieces.PieceCodec(model, 0.3, seed) for seed in (1, 2)]
     for text in [text for text in ODD_TEXTS if text is not None]:
-        ids = memoryview(plain.encode(text)).cast("i").tolist()
+        ids = plain.encode(text).tolist()
         if "▁" not in text:
             assert ids == library.encode(text)
         assert plain.decode(ids) == text
         for codec in dropped:
-            assert codec.decode(memoryview(codec.encode(text, 1)).cast("i").tolist()) == text
+            assert codec.decode(codec.encode(text, 1).tolist()) == text
     text = "Segmentations of considerable words vary with the seed"
     assert len({bytes(codec.encode(text)) for codec in [plain, *dropped]}) == 3
 
@@ -51,9 +51,10 @@ def test_dropout_varies_within_and_between_documents(model):
     from sentencepiece import SentencePieceProcessor
     word, codec = "considerable", pieces.PieceCodec(model, 0.1, 1)
     text = " ".join([word] * 2000)
-    rows = [codec.encode(text, key) for key in range(3)]
-    assert len(set(rows)) == 3 and rows[:2] == [pieces.PieceCodec(model, 0.1, 1).encode(text, key) for key in (0, 1)]
-    assert len({codec.encode(word, key) for key in range(300)}) > 5
+    rows = [codec.encode(text, key).tobytes() for key in range(3)]
+    assert len(set(rows)) == 3 and rows[:2] == [
+        one.tobytes() for one in pieces.PieceCodec(model, 0.1, 1).encode_all([text, text], [0, 1])]
+    assert len({codec.encode(word, key).tobytes() for key in range(300)}) > 5
     sampled = SentencePieceProcessor(model_proto=model).encode(text, enable_sampling=True, alpha=0.1, nbest_size=-1)
     assert abs(len(rows[0]) / 4 / len(sampled) - 1) < 0.1
 
