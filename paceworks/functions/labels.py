@@ -120,15 +120,6 @@ ROOM_CLASS_DEFAULT = "DELUXE"
 VILLA_BEDROOMS_PATTERN = "([0-9])[- ]BEDROOM"
 
 # Meal plan of a rate plan, read from the upper-cased rate plan name; the
-# room package reported with each rate plan and room type.
-ROOM_PACKAGE_RULES = [
-    Rule("contains", "ALL INCLUSIVE", "ALL INCLUSIVE"),
-    Rule("contains", "FULL BOARD", "FULL BOARD"),
-    Rule("contains", "HALF BOARD", "HALF BOARD"),
-    Rule("contains", "BREAKFAST", "BED & BREAKFAST"),
-    Rule("contains", "ROOM ONLY", "ROOM ONLY"),
-]
-
 # Local-language nationality codes recoded to the country code.
 NATIONALITY_RECODES = {"vi": "VN", "VI": "VN"}
 
@@ -159,3 +150,13 @@ LOCAL_ZONE = "Asia/Ho_Chi_Minh"
 
 # Reservation status that is not live.
 CANCELLED_STATUS = "Cancelled"
+
+# Reservations that count as sold.
+LIVE_STATUSES = ("Confirmed", "Reserved", "Checked In", "Checked Out")
+
+# Countries by nationality code or name to blocs, and blocs to the markets of the package report.
+COUNTRY_BLOCS = {"VN": "Vietnam", "KR": "South Korea", "Korea": "South Korea", "US": "US-Canada", "CA": "US-Canada",
+                 "AU": "Australia"}
+BLOC_MARKETS = {"Vietnam": "Vietnam", "South Korea": "South Korea", "US-Canada": "USA-Canada-Aus",
+                "Australia": "USA-Canada-Aus"}
+OTHER_COUNTRIES = "Others"

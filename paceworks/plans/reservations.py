@@ -8,14 +8,19 @@ types and publish the small dimensions that go with them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceworks.functions import labels
 from paceworks.functions.dates import local_date, utc_date
 from paceworks.functions.rules import classify
 from paceworks.functions.text import normalize_label
+from paceworks.operators.lookups import agreed_values, all_values, with_overrides
 from paceworks.operators.quality import split_quarantine
+from paceworks.plans.links import read_links
 from paceworks.session import job_dir
 from paceworks.sources.sinks import overwrite_table
 from paceworks.sources.tables import read_table
@@ -72,9 +77,29 @@ def room_class(normalized: Column) -> Column:
             .otherwise(keyword))
 
 
-def room_package(rate_plan_name: Column) -> Column:
-    """Meal plan of a rate plan, from keywords of its name; NULL if none."""
-    return classify(F.upper(rate_plan_name), labels.ROOM_PACKAGE_RULES)
+def with_room_package(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``rows`` with the ``room_package`` that ``sheets`` list for ``rate_plan_codes``.
+
+    If a code has different packages, the one listed for the row's own
+    property (``_property``) counts.  Without one, or with several, the package
+    is unknown and NULL.
+    """
+    plans = sheets.select(F.col("rate_plan_code").alias("rate_plan_codes"), "room_package",
+                          canonical_property(F.col("property_name")).alias("_property"))
+    anywhere = agreed_values(plans, ["rate_plan_codes"], "room_package").select(
+        "rate_plan_codes", F.col("room_package").alias("_package"))
+    here = agreed_values(plans, ["rate_plan_codes", "_property"], "room_package").drop("conflicting")
+    return (rows.join(anywhere, "rate_plan_codes", "left").join(here, ["rate_plan_codes", "_property"], "left")
+            .withColumn("room_package", F.coalesce("_package", "room_package")).drop("_package"))
+
+
+def _mapped(c: Column, table: dict[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(text) for pair in table.items() for text in pair]), c)
+
+
+def country_market(country: Column) -> Column:
+    """The market of a country: its bloc, then the bloc's market; NULL if either step knows none."""
+    return _mapped(_mapped(country, labels.COUNTRY_BLOCS), labels.BLOC_MARKETS)
 
 
 def build_channel_dimension(reservations: DataFrame) -> DataFrame:
@@ -176,21 +201,35 @@ def canonical_names(property_map: DataFrame) -> DataFrame:
             .agg(F.min("full_name").alias("_name")))
 
 
-def build_reservation_report(reservations: DataFrame, property_map: DataFrame) -> DataFrame:
+def build_reservation_report(reservations: DataFrame, property_map: DataFrame, sheets: DataFrame, links: DataFrame,
+                             campaigns: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """The enriched reservation report: in-scope reservations of a known
     property with local booking date, stay dates and nights, channel group,
     canonical property with its name and destination, room package, room
-    type and recoded nationality, without repeated rows.
-
-    Reservations whose property spelling matches no canonical rule are left
-    out.  The name sheet has one row per code, so the join never repeats a
-    reservation; Spark broadcasts it by its size check.
+    type, recoded nationality with its name and nation group, shop order
+    and programme or campaign, without repeated rows.
+
+    A reservation has a row for each different shop order (``links``), name
+    of its nation, and programme of its rate plan; without any, these columns
+    are NULL.  Divide sums accordingly, or sum over distinct reservations.
+    ``campaigns`` overrides the programme of single rate plans, but only of
+    those that the sheet lists.  Reservations whose property spelling matches
+    no canonical rule are left out.  All sheets have a fixed size, and Spark
+    broadcasts them by its size check.
     """
     scoped = (build_in_scope(reservations)
               .withColumn("_property", canonical_property(F.col("property_name")))
               .filter(F.col("_property").isNotNull()))
     names = canonical_names(property_map)
-    rows = scoped.join(names, scoped["_property"] == names["_code"], "left")
+    nations = all_values(sheets, {"nation_code": "_nation", "nation_group": "nation_group", "nationality": "nationality_name"},
+                         "nation_code")
+    programmes = all_values(sheets, {"rate_plan_code": "_plan", "group_code": "_group"}, "rate_plan_code")
+    orders = links.select(F.col("id").alias("_linked"), "order_code").distinct()
+    rows = with_room_package(scoped.withColumn("Nationality", nation_code(F.col("Nationality"))), sheets)
+    rows = (rows.join(names, rows["_property"] == names["_code"], "left")
+            .join(nations, F.col("Nationality") == nations["_nation"], "left")
+            .join(programmes, F.col("rate_plan_codes") == programmes["_plan"], "left")
+            .join(orders, F.col("id") == orders["_linked"], "left"))
     arrival = utc_date(F.col("arrival_date"))
     departure = utc_date(F.col("departure_date"))
     return rows.select(
@@ -201,10 +240,37 @@ def build_reservation_report(reservations: DataFrame, property_map: DataFrame) -
         *REPORT_AMOUNTS,
         reservation_channel(F.col("distribution_channel")).alias("channel_group"),
         destination(F.col("_name")).alias("destination"),
-        room_package(F.col("rate_plan_names")).alias("room_package"),
+        "room_package",
         F.col("_property").alias("property"), F.col("_name").alias("property_name"),
         F.lower(F.col("room_type_names")).alias("room_type"),
-        nation_code(F.col("Nationality")).alias("nationality")).distinct()
+        F.col("Nationality").alias("nationality"), "nationality_name", "nation_group", "order_code",
+        with_overrides(F.col("_plan"), F.col("_group"), campaigns).alias("programme")).distinct()
+
+
+def build_package_mix(reservations: DataFrame, sheets: DataFrame) -> DataFrame:
+    """How the guests of each market choose among room packages, per property and room class.
+
+    ``share`` is a package's part of a market's reservations, and ``lift`` how
+    that compares with its part among all guests of the property and class.
+    """
+    live = (build_in_scope(reservations).where(F.col("status").isin(*labels.LIVE_STATUSES)).dropDuplicates(["id"])
+            .withColumn("_property", canonical_property(F.col("property_name"))).where(F.col("_property").isNotNull()))
+    classes = build_room_type_classes(live).select(F.col("room_type_names").alias("_name"), "room_class")
+    rows = with_room_package(live, sheets)
+    rows = rows.join(classes, rows["room_type_names"].eqNullSafe(classes["_name"]), "left")
+    nights = F.datediff(utc_date(F.col("departure_date")), utc_date(F.col("arrival_date")))
+    place = ["propertyname", "room_class"]
+    mix = rows.select(
+        F.coalesce(country_market(nation_code(F.col("Nationality"))), F.lit(labels.OTHER_COUNTRIES)).alias("market"),
+        F.col("_property").alias("propertyname"), "room_class", F.col("room_package").alias("roompackage"),
+        F.greatest(nights, F.lit(0)).alias("nights"), "Total").groupBy("market", *place, "roompackage").agg(
+            F.count("*").alias("reservations"), F.coalesce(F.sum("nights"), F.lit(0)).alias("room_nights"),
+            F.coalesce(F.sum("Total"), F.lit(0)).cast("decimal(38,4)").alias("revenue"))
+    among = {name: F.sum("reservations").over(Window.partitionBy(*keys)) for name, keys in (
+        ("_market", ["market", *place]), ("_package", [*place, "roompackage"]), ("_all", place))}
+    share = F.col("reservations") / F.col("_market")
+    return mix.withColumns(among).select(*mix.columns, share.alias("share"),
+                                         (share / (F.col("_package") / F.col("_all"))).alias("lift"))
 
 
 def build_room_packages(report: DataFrame) -> DataFrame:
@@ -297,7 +363,13 @@ def reservation_quarantine(spark: SparkSession, source_dir: str, target: str | N
 
 def reservation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched in-scope reservations with channel, property, package and nationality."""
-    return build_reservation_report(_crs(spark, source_dir), read_table(spark, source_dir, "property_map"))
+    return build_reservation_report(_crs(spark, source_dir), read_table(spark, source_dir, "property_map"),
+                                    read_table(spark, source_dir, "mapping_sheets"), read_links(spark, source_dir))
+
+
+def package_mix_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Room packages that guests of each market prefer."""
+    return build_package_mix(_crs(spark, source_dir), read_table(spark, source_dir, "mapping_sheets"))
 
 
 def room_packages_seen(spark: SparkSession, source_dir: str) -> DataFrame:

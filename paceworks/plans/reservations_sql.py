@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from paceworks.plans.links_sql import RESERVATION_ORDER_LINK_SQL
+
 _IN_SCOPE = """NOT contains(organization, 'Northwind')
   AND room_type_codes NOT IN ('PM', 'PF')
   AND NOT regexp_matches(property_name, '[Nn]orthwind|NORTHWIND')"""
@@ -97,12 +99,20 @@ _DESTINATION = """CASE WHEN contains({c}, 'Hải Lam') THEN 'Hải Lam'
        WHEN contains({c}, 'Đồi Cát') THEN 'Đồi Cát'
        WHEN contains({c}, 'Bến Mây') THEN 'Bến Mây' END"""
 
+# The package of a rate plan, at any property and at each: only where all rows of the sheet agree.
+_PACKAGES = f"""
+plans AS (SELECT rate_plan_code, room_package, {_CANONICAL} AS property FROM mapping_sheets WHERE room_package IS NOT NULL),
+anywhere AS (SELECT rate_plan_code, min(room_package) AS package FROM plans GROUP BY 1 HAVING count(DISTINCT room_package) = 1),
+here AS (SELECT rate_plan_code, property, min(room_package) AS package FROM plans GROUP BY 1, 2
+         HAVING count(DISTINCT room_package) = 1)"""
+
 RESERVATION_REPORT_SQL = f"""
-WITH names AS (
+WITH {_PACKAGES},
+names AS (
   SELECT property_code AS code, min(full_name) AS name FROM property_map
   WHERE property_code IS NOT NULL AND full_name IS NOT NULL GROUP BY 1),
 scoped AS (
-  SELECT *, {_CANONICAL} AS property
+  SELECT *, {_CANONICAL} AS property, CASE WHEN Nationality IN ('vi', 'VI') THEN 'VN' ELSE Nationality END AS nation
   FROM crs_reservations WHERE {_IN_SCOPE})
 SELECT DISTINCT
   CAST((booking_date AT TIME ZONE 'UTC') + INTERVAL 7 HOUR AS DATE) AS booking_date,
@@ -118,15 +128,38 @@ SELECT DISTINCT
   Notes, Total, CancelPenaltyAmount, CancelPenaltyPercent,
   {RESERVATION_CHANNEL_CASE} AS channel_group,
   {_DESTINATION.format(c="n.name")} AS destination,
-  CASE WHEN contains(upper(rate_plan_names), 'ALL INCLUSIVE') THEN 'ALL INCLUSIVE'
-       WHEN contains(upper(rate_plan_names), 'FULL BOARD') THEN 'FULL BOARD'
-       WHEN contains(upper(rate_plan_names), 'HALF BOARD') THEN 'HALF BOARD'
-       WHEN contains(upper(rate_plan_names), 'BREAKFAST') THEN 'BED & BREAKFAST'
-       WHEN contains(upper(rate_plan_names), 'ROOM ONLY') THEN 'ROOM ONLY' END AS room_package,
+  coalesce(a.package, h.package) AS room_package,
   s.property, n.name AS property_name, lower(room_type_names) AS room_type,
-  CASE WHEN Nationality IN ('vi', 'VI') THEN 'VN' ELSE Nationality END AS nationality
+  s.nation AS nationality, t.nationality AS nationality_name, t.nation_group, l.order_code, g.group_code AS programme
 FROM scoped s LEFT JOIN names n ON s.property = n.code
+LEFT JOIN anywhere a ON a.rate_plan_code = s.rate_plan_codes
+LEFT JOIN here h ON h.rate_plan_code = s.rate_plan_codes AND h.property = s.property
+LEFT JOIN (SELECT DISTINCT nation_code, nationality, nation_group FROM mapping_sheets) t ON t.nation_code = s.nation
+LEFT JOIN (SELECT DISTINCT rate_plan_code, group_code FROM mapping_sheets) g ON g.rate_plan_code = s.rate_plan_codes
+LEFT JOIN ({RESERVATION_ORDER_LINK_SQL}) l ON l.id = s.id
 WHERE s.property IS NOT NULL
 """
 
 ROOM_PACKAGES_SEEN_SQL = f"SELECT DISTINCT room_package FROM ({RESERVATION_REPORT_SQL})"
+
+PACKAGE_MIX_BY_MARKET_SQL = f"""
+WITH {_PACKAGES},
+stays AS (
+  SELECT DISTINCT ON (id) *, {_CANONICAL} AS property FROM crs_reservations
+  WHERE {_IN_SCOPE} AND status IN ('Confirmed', 'Reserved', 'Checked In', 'Checked Out')),
+mix AS (
+  SELECT CASE WHEN Nationality IN ('VN', 'vi', 'VI') THEN 'Vietnam' WHEN Nationality IN ('KR', 'Korea') THEN 'South Korea'
+              WHEN Nationality IN ('US', 'CA', 'AU') THEN 'USA-Canada-Aus' ELSE 'Others' END AS market,
+         s.property AS propertyname, c.room_class, coalesce(a.package, h.package) AS roompackage, count(*) AS reservations,
+         CAST(sum(greatest(coalesce(CAST(departure_date AT TIME ZONE 'UTC' AS DATE)
+                                    - CAST(arrival_date AT TIME ZONE 'UTC' AS DATE), 0), 0)) AS BIGINT) AS room_nights,
+         CAST(coalesce(sum(Total), 0) AS DECIMAL(38, 4)) AS revenue
+  FROM stays s JOIN room_classes c ON c.room_type_names IS NOT DISTINCT FROM s.room_type_names
+  LEFT JOIN anywhere a ON a.rate_plan_code = s.rate_plan_codes
+  LEFT JOIN here h ON h.rate_plan_code = s.rate_plan_codes AND h.property = s.property
+  WHERE s.property IS NOT NULL GROUP BY ALL)
+SELECT *, reservations / sum(reservations) OVER (PARTITION BY market, propertyname, room_class) AS share,
+  share / (sum(reservations) OVER (PARTITION BY propertyname, room_class, roompackage)
+           / sum(reservations) OVER (PARTITION BY propertyname, room_class)) AS lift
+FROM mix
+"""

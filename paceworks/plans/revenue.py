@@ -8,6 +8,8 @@ fixed size, so their joins are broadcast by Spark's size check.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from paceworks.functions import labels
 from paceworks.functions.dates import local_date, utc_date
 from paceworks.functions.json import GUEST_PROFILE, NIGHTLY_RATE, json_array, json_text_field
 from paceworks.functions.text import full_name
+from paceworks.operators.lookups import replaced
 from paceworks.operators.versions import keep_group_max, keep_last_change_day
 from paceworks.plans.hotel import build_markup_totals
 from paceworks.plans.orders import order_channel
@@ -28,7 +31,6 @@ FIRST_DAY = "2023-01-01"
 FLIGHT_ITEM, TOUR_ITEM = 3, 2
 #: Staff and affiliate programmes, which are no hotel campaigns.
 PROGRAMMES = ("TABS", "STAFF", "AFF")
-LIVE_STATUSES = ("Confirmed", "Reserved", "Checked In", "Checked Out")
 #: Bundle campaigns by a text of the lower-cased rate plan name; the first found counts.
 BUNDLE_CAMPAIGNS = (("festive", "FESTIVE"), ("theo mùa", "KHUYẾN MÃI THEO MÙA"), ("ưu đãi đặt sớm", "ƯU ĐÃI ĐẶT SỚM"),
                     ("flash sale", "FLASH SALE"), ("gói family", "GÓI GIA ĐÌNH"))
@@ -40,6 +42,7 @@ AIRPORT_DESTINATIONS = {"HL": "Hải Lam", "ST": "Sơn Thủy", "BM": "Bến Mâ
 #: Reporting markets by the sheet's short nation.
 MARKETS = {"01. VN": "Vietnam", "04. Hàn": "Korea", "08. Úc&Nz": "Úc/Mỹ/Canada/Nz", "09. Mỹ&Canada": "Úc/Mỹ/Canada/Nz"}
 OTHER_MARKETS = "Others"
+ALL_PROPERTIES = "All properties"
 SALES_LINE = ["bookingdate", "ordercode", "salechannel", "channel", "membershipcode", "totalamount", "couponvalue",
               "groupname", "hotelname", "system", "nationality"]
 
@@ -195,7 +198,7 @@ def build_programme_revenue(reservations: DataFrame, sheets: DataFrame) -> DataF
     """Live reservations booked under staff and affiliate programmes, as sales lines."""
     plans = sheets.where(F.col("group_code").isin(*PROGRAMMES)).select(
         F.col("rate_plan_code").alias("rate_plan_codes"), "group_code").distinct()
-    live = (reservations.where(F.col("status").isin(*LIVE_STATUSES) & ~F.col("organization").contains("Northwind"))
+    live = (reservations.where(F.col("status").isin(*labels.LIVE_STATUSES) & ~F.col("organization").contains("Northwind"))
             .withColumn("bookingdate", _local("booking_date")).where(F.col("bookingdate") >= FIRST_DAY))
     return live.join(plans, "rate_plan_codes").select(
         "bookingdate", F.col("room_confirmation_number").alias("ordercode"),
@@ -206,8 +209,28 @@ def build_programme_revenue(reservations: DataFrame, sheets: DataFrame) -> DataF
         F.col("Nationality").alias("nationality")).distinct()
 
 
-def build_revenue_tracking(sales: DataFrame, links: DataFrame, orders: DataFrame, sheets: DataFrame) -> DataFrame:
-    """All sales lines with guest nationality, market and canonical property, without repeated rows.
+def reported_property(sales: DataFrame, corrections: DataFrame | None = None, aliases: DataFrame | None = None) -> DataFrame:
+    """``sales`` with ``hotelname`` as reports show it, in three steps.
+
+    ``corrections`` (ordercode, hotelname) set the property of single orders,
+    also to NULL where an order covers several.  ``aliases`` (alias, hotelname)
+    then translate foreign or older names.  Last, known names become their
+    canonical code, unknown ones stay, and NULL becomes ``ALL_PROPERTIES``.
+    Each order and alias is listed once at most.
+    """
+    if corrections is not None:
+        fixes = corrections.select("ordercode", F.col("hotelname").alias("_fixed"), F.lit(True).alias("_listed"))
+        sales = sales.join(fixes, "ordercode", "left").withColumn(
+            "hotelname", F.when(F.col("_listed"), F.col("_fixed")).otherwise(F.col("hotelname"))).drop("_fixed", "_listed")
+    if aliases is not None:
+        sales = replaced(sales, "hotelname", aliases, "alias", "hotelname")
+    name = F.col("hotelname")
+    return sales.withColumn("hotelname", F.coalesce(canonical_property(name), name, F.lit(ALL_PROPERTIES)))
+
+
+def build_revenue_tracking(sales: DataFrame, links: DataFrame, orders: DataFrame, sheets: DataFrame,
+                           corrections: DataFrame | None = None, aliases: DataFrame | None = None) -> DataFrame:
+    """All sales lines with guest nationality, market and reported property, without repeated rows.
 
     A missing nationality is taken from the guests linked to the order; an
     order with guests of several nations has a row for each.
@@ -223,10 +246,9 @@ def build_revenue_tracking(sales: DataFrame, links: DataFrame, orders: DataFrame
               .join(linked, ["ordercode", "_open"], "left")
               .withColumn("nationality", F.coalesce("nationality", "valid_nationality")))
     market = F.create_map(*[F.lit(text) for pair in MARKETS.items() for text in pair])
-    return filled.join(nations, filled["nationality"] == nations["nation_code"], "left").select(
-        *[c for c in SALES_LINE if c not in ("hotelname", "system", "nationality")],
-        F.coalesce(canonical_property(F.col("hotelname")), "hotelname", F.lit("All properties")).alias("hotelname"),
-        "system", "nationality",
+    known = reported_property(filled, corrections, aliases)
+    return known.join(nations, known["nationality"] == nations["nation_code"], "left").select(
+        *SALES_LINE,
         F.coalesce(F.try_element_at(market, F.col("short_nation")), F.lit(OTHER_MARKETS)).alias("short_nation"),
         "nation_group_code", "nation_group", "nation_code", "nationality_detail").distinct()
 
@@ -252,29 +274,6 @@ def build_target_attainment(targets: DataFrame, sales: DataFrame) -> DataFrame:
         F.when(F.col("kpi") != 0, revenue / F.col("kpi").cast("double")).alias("attainment"))
 
 
-def build_reservation_links(links: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The shop order code behind each reservation's free-text reference.
-
-    A reference names the order itself, or a confirmation number that leads
-    to the order through its reservation and item.
-    """
-    text = F.col("reservation_reference_id")
-    confirmed = F.startswith(text, F.lit(" / "))
-    after_comma = F.regexp_extract(text, r"(?s)^[^,]*,\s*([^/]*)/", 1)
-    direct = F.when(text.contains(","), after_comma).otherwise(F.substring_index(text, "/", 1))
-    named = links.where(text.isNotNull() & ~confirmed).select("id", direct.alias("order_code"))
-    number = F.regexp_extract(text, r"(?s)^[^/]*/\s*(.*)$", 1)
-    numbered = links.where(text.isNotNull() & confirmed).select("id", number.alias("number")).where(
-        F.startswith("number", F.lit("ODR-"))).distinct()
-    booked = links.where(F.col("opera_confirmation_number").isNotNull()).select(
-        F.col("opera_confirmation_number").alias("number"), F.lower("reservation_id").alias("stay")).distinct()
-    sold = items.select(F.lower("ProductVariantId").alias("stay"), "OrderId").distinct()
-    codes = orders.select(F.col("Id").alias("OrderId"), F.col("OrderCode").alias("order_code")).distinct()
-    traced = (numbered.join(booked, "number").join(sold, "stay", "left").join(codes, "OrderId", "left")
-              .select("id", "order_code"))
-    return named.where(F.startswith("order_code", F.lit("ODR-"))).unionByName(traced).distinct()
-
-
 def ticket_property_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Property names behind available tour tickets."""
     return build_ticket_names(read_table(spark, source_dir, "tickets"))
@@ -324,9 +323,9 @@ def programme_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _all_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    parts = [job(spark, source_dir).select(*SALES_LINE)
-             for job in (tour_revenue, bundle_revenue, hotel_revenue, programme_revenue)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    """Sales lines of all businesses; hotel orders alone have an ``order_id``, which tells equal ones apart."""
+    parts = [job(spark, source_dir) for job in (tour_revenue, bundle_revenue, hotel_revenue, programme_revenue)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def revenue_tracking(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -357,9 +356,3 @@ def rate_plan_dimension(spark: SparkSession, source_dir: str, target: str | None
     plans = read_table(spark, source_dir, "mapping_sheets").where(code.isNotNull()).select(
         "rate_plan_code", "group_code", code.alias("PropertyName"), "room_package")
     return overwrite_table(plans, target or job_dir(spark, "rate_plan_dimension"))
-
-
-def reservation_order_link(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shop order codes of reservations, from their free-text references."""
-    return build_reservation_links(*(read_table(spark, source_dir, name)
-                                     for name in ("booking_links", "raw_order_items", "raw_orders")))

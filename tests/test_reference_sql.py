@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from paceworks.plans import (hotel, hotel_sql, orders, orders_sql, pace, pace_sql, reservations,
+from paceworks.plans import (hotel, hotel_sql, links, links_sql, orders, orders_sql, pace, pace_sql, reservations,
                              reservations_sql, shop, shop_sql)
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import data_dir
@@ -44,6 +44,8 @@ CASES = {
     "reservation_quarantine": (reservations.reservation_quarantine, reservations_sql.RESERVATION_QUARANTINE_SQL),
     "reservation_report": (reservations.reservation_report, reservations_sql.RESERVATION_REPORT_SQL),
     "room_packages_seen": (reservations.room_packages_seen, reservations_sql.ROOM_PACKAGES_SEEN_SQL),
+    "reservation_order_link": (links.reservation_order_link, links_sql.RESERVATION_ORDER_LINK_SQL),
+    "order_reconciliation": (links.order_reconciliation, links_sql.ORDER_RECONCILIATION_SQL),
     "booked_ledger_daily": (pace.booked_ledger_daily, pace_sql.BOOKED_LEDGER_DAILY_SQL),
     "actuals_ledger_daily": (pace.actuals_ledger_daily, pace_sql.ACTUALS_LEDGER_DAILY_SQL),
     "ledger_owner_credit": (pace.ledger_owner_credit, pace_sql.LEDGER_OWNER_CREDIT_SQL),
@@ -65,6 +67,15 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_package_mix_matches_reference_sql(spark, tables):
+    """Room classes come from the room class job, because the SQL engine lacks its label normaliser."""
+    source = data_dir(tables)
+    tables_ = duckdb_over(source)
+    tables_.register("room_classes", reservations.room_type_class(spark, source).toPandas())
+    assert_same_rows(reservations.package_mix_by_market(spark, source), tables_, reservations_sql.PACKAGE_MIX_BY_MARKET_SQL)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, tables):

@@ -32,7 +32,6 @@ CASES = {
                            labels.CANONICAL_PROPERTY_RULES),
     "destination": ("property_map", lambda: F.col("full_name"), labels.DESTINATION_RULES),
     "region": ("property_map", lambda: F.col("full_name"), labels.REGION_RULES),
-    "room package": ("crs_reservations", lambda: F.upper(F.col("rate_plan_names")), labels.ROOM_PACKAGE_RULES),
 }
 
 

@@ -113,6 +113,7 @@ def test_room_packages_cover_every_plan_and_room(spark):
     source = data_dir("odd")
     out = reservations.room_package_dimension(spark, source)
     scope = reservations.build_in_scope(spark.read.parquet(os.path.join(source, "crs_reservations.parquet")))
-    pairs = scope.select("rate_plan_codes", "room_type_codes").distinct()
-    assert out.count() == pairs.count()
+    known = scope.where(reservations.canonical_property(F.col("property_name")).isNotNull())
+    pairs = known.select("rate_plan_codes", "room_type_codes").distinct()
+    assert out.select("rate_plan_codes", "room_type_codes").distinct().count() == pairs.count()
     assert out.select("rate_plan_codes", "room_type_codes").exceptAll(pairs).count() == 0
