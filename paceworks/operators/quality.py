@@ -1,18 +1,18 @@
 """Load-time quality checks: tag each row with its first failing reason.
 
-The clean rows are written unchanged to one table and the rest, with their
-reason, to a quarantine table, so a load never silently drops rows; the
-report counts rows per outcome and the counts add up to the input.
+Clean rows and the rest are stored apart, by reason, so a load never silently
+drops rows; the report counts rows per outcome and the counts add up to the
+input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceworks.sources.sinks import overwrite_table
+from paceworks.sources.sinks import overwrite_partitions, read_stored
 
 VALID = "valid"
 
@@ -30,18 +30,22 @@ def first_failing_reason(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(VALID))
 
 
-def split_quarantine(df: DataFrame, checks: Sequence[tuple[str, Column]], clean_path: str,
-                     quarantine_path: str, reason_col: str = "reason") -> DataFrame:
-    """Write clean and quarantined rows; return row counts per reason.
+def split_quarantine(df: DataFrame, checks: Sequence[tuple[str, Column]], path: str, reason_col: str = "reason") -> DataFrame:
+    """Store all rows by their reason, in one pass over the source, and return row counts per reason.
 
-    The counts are read back from the two stored tables, so the report
-    describes what was written.
+    ``clean_rows`` and ``quarantined_rows`` read the two parts.  The counts
+    are read back from the stored table, so the report describes what was
+    written.
     """
-    tagged = df.withColumn(reason_col, first_failing_reason(checks))
-    clean = overwrite_table(tagged.filter(F.col(reason_col) == VALID).drop(reason_col), clean_path)
-    held = overwrite_table(tagged.filter(F.col(reason_col) != VALID), quarantine_path)
-    clean_counts = clean.agg(F.count(F.lit(1)).alias("rows")) \
-                        .select(F.lit(VALID).alias(reason_col), "rows") \
-                        .filter(F.col("rows") > 0)
-    held_counts = held.groupBy(reason_col).agg(F.count(F.lit(1)).alias("rows"))
-    return clean_counts.unionByName(held_counts)
+    overwrite_partitions(df.withColumn(reason_col, first_failing_reason(checks)), path, reason_col)
+    return read_stored(df.sparkSession, path).groupBy(reason_col).agg(F.count("*").alias("rows"))
+
+
+def clean_rows(spark: SparkSession, path: str, reason_col: str = "reason") -> DataFrame:
+    """The stored rows that passed all checks."""
+    return read_stored(spark, path).where(F.col(reason_col) == VALID).drop(reason_col)
+
+
+def quarantined_rows(spark: SparkSession, path: str, reason_col: str = "reason") -> DataFrame:
+    """The stored rows that failed a check, with the first reason."""
+    return read_stored(spark, path).where(F.col(reason_col) != VALID)

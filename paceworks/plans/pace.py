@@ -34,7 +34,7 @@ from paceworks.operators.quality import split_quarantine
 from paceworks.operators.reshape import unpivot_blocks
 from paceworks.plans.params import PaceParams
 from paceworks.session import job_dir
-from paceworks.sources.sinks import overwrite_partitions, overwrite_table
+from paceworks.sources.sinks import overwrite_partitions, overwrite_table, read_stored
 from paceworks.sources.tables import read_table, read_tables
 
 MONEY_SUM = "decimal(38,4)"
@@ -767,7 +767,7 @@ def pace_daily_append(spark: SparkSession, source_dir: str, target: str | None =
     target = target or job_dir(spark, "pace_daily_append")
     for day in params.business_dates:
         append_pace_day(spark, source_dir, target, day, params)
-    return spark.read.parquet(target).select(*PACE_COLUMNS)
+    return read_stored(spark, target).select(*PACE_COLUMNS)
 
 
 def snapshot_partition_load(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -783,7 +783,7 @@ def snapshot_partition_load(spark: SparkSession, source_dir: str, target: str |
     if dates is not None:
         snapshots = snapshots.filter(F.col("business_date").isin(dates))
     overwrite_partitions(snapshots, target, "business_date", dates)
-    stored = spark.read.parquet(target)
+    stored = read_stored(spark, target)
     return (stored.groupBy("business_date")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue")))
@@ -798,4 +798,4 @@ def posting_quarantine(spark: SparkSession, source_dir: str, target: str | None
         ("missing resort", F.col("resort").isNull() | (F.trim(F.col("resort")) == "")),
         ("missing net_amount", F.col("net_amount").isNull()),
     ]
-    return split_quarantine(postings, checks, f"{target}/clean", f"{target}/quarantine")
+    return split_quarantine(postings, checks, target)

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from paceworks.plans import hotel, orders, pace, reservations, shop
 from paceworks.plans.params import PaceParams
 from paceworks.session import job_dir
-from paceworks.sources.schemas import SCHEMAS
 from paceworks.sources.sinks import overwrite_table
 from paceworks.sources.tables import read_tables
 
 
+SOURCES = ("booked_snapshots", "stay_stats", "ledger_postings", "market_segments", "rate_commissions", "property_map",
+           "profile_owners", "budget_sheet", "crs_reservations", "raw_reservations", "raw_orders", "raw_order_items")
+
+
 def default_run_time(params: PaceParams) -> dt.datetime:
     """Start of the day after the report date: the run time of a nightly run."""
     return dt.datetime.combine(params.as_of + dt.timedelta(days=1), dt.time(0, 0))
@@ -31,7 +34,7 @@ def default_run_time(params: PaceParams) -> dt.datetime:
 def refresh_tables(spark: SparkSession, source_dir: str, target: str,
                    params: PaceParams = PaceParams()) -> dict[str, DataFrame]:
     """Rebuild every published table under ``target``; returns the stored tables."""
-    src = read_tables(spark, source_dir, *SCHEMAS)
+    src = read_tables(spark, source_dir, *SOURCES)
     current = {
         "current_orders": overwrite_table(shop.build_current_orders(src["raw_orders"]),
                                           f"{target}/current_orders"),

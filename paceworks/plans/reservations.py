@@ -358,7 +358,7 @@ def reservation_quarantine(spark: SparkSession, source_dir: str, target: str | N
         ("departure before arrival", F.col("departure_date") < F.col("arrival_date")),
         ("missing property", F.col("property_code").isNull()),
     ]
-    return split_quarantine(_crs(spark, source_dir), checks, f"{target}/clean", f"{target}/quarantine")
+    return split_quarantine(_crs(spark, source_dir), checks, target)
 
 
 def reservation_report(spark: SparkSession, source_dir: str) -> DataFrame:

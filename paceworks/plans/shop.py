@@ -47,11 +47,11 @@ def build_current_reservations(raw: DataFrame) -> DataFrame:
 def build_current_orders(raw: DataFrame) -> DataFrame:
     """Newest version per order id: modification time, then load time.
 
-    Versions tied on both may differ, so payment decides between them.  A
-    longer list of tie-breakers would make every report read and shuffle
-    columns that it does not need.
+    Versions tied on both may differ in any column, so all columns decide
+    between them.  Otherwise two reports, or two reads within one, could take
+    different versions.
     """
-    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"], tie_breakers=["PaymentStatus", "TotalPayment"])
+    return latest_version(raw, ["Id"], ["modifiedDate", "processed_date"])
 
 
 def build_current_items(raw: DataFrame) -> DataFrame:

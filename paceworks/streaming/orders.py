@@ -2,7 +2,7 @@
 
 Version files may arrive in any order and split into any batches.  Each
 micro-batch stores the newest version per order among its own rows.  Reading
-the table applies the same rule to all batches.  The rule does not depend on
+and compacting the table apply the same rule to all batches.  The rule does not depend on
 order and ignores repeats, so late versions, repeated versions and a batch
 replayed after a stop all give what one uninterrupted run would.
 """
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paceworks.plans.shop import build_current_orders
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.batches import BATCH, read_batches, stream_dir, write_batch
+from paceworks.streaming.batches import compact, read_batches, stream_dir, write_batch
 
 ORDER_STREAM_COLUMNS = ["Id", "modifiedDate", "processed_date", "OrderCode", "PaymentStatus",
                         "TotalPayment"]
@@ -43,13 +43,13 @@ def start_order_versions(spark: SparkSession, source_dir: str, table_path: str,
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of each order over all batches."""
-    return build_current_orders(read_batches(spark, table_path).drop(BATCH))
+    """The newest version of each order, also between compactions."""
+    return build_current_orders(read_batches(spark, table_path))
 
 
 def order_versions_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Run the order-version stream to the end of the available files and
-    return the current orders."""
+    """Run the order-version stream to the end of the available files, and
+    return the current orders, stored with one row for each."""
     root = target or stream_dir(spark, "order_versions_stream", source_dir)
     start_order_versions(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return read_current_orders(spark, f"{root}/table").select(*ORDER_STREAM_COLUMNS)
+    return compact(spark, f"{root}/table", build_current_orders).select(*ORDER_STREAM_COLUMNS)

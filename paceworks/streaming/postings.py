@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.batches import read_batches, stream_dir, write_batch
+from paceworks.streaming.batches import compact, read_batches, stream_dir, write_batch
 
 DAILY_KEYS = ["trx_date", "resort"]
 
@@ -45,9 +45,13 @@ def start_daily_postings(spark: SparkSession, source_dir: str, table_path: str,
             .start())
 
 
+def _total(rows: DataFrame) -> DataFrame:
+    return _daily(rows, "sum(postings)")
+
+
 def read_daily_postings(spark: SparkSession, table_path: str) -> DataFrame:
-    """Posted revenue and number of postings per date and resort over all batches."""
-    return _daily(read_batches(spark, table_path), "sum(postings)")
+    """Posted revenue and number of postings per date and resort, also between compactions."""
+    return _total(read_batches(spark, table_path))
 
 
 def ledger_postings_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -55,4 +59,4 @@ def ledger_postings_stream(spark: SparkSession, source_dir: str, target: str | N
     the daily table."""
     root = target or stream_dir(spark, "ledger_postings_stream", source_dir)
     start_daily_postings(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return read_daily_postings(spark, f"{root}/table")
+    return compact(spark, f"{root}/table", _total)

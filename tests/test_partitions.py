@@ -9,9 +9,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from paceworks.operators import quality
 from paceworks.plans import pace
 from paceworks.plans.params import PaceParams
-from paceworks.sources.sinks import overwrite_partitions, overwrite_table
+from paceworks.sources.sinks import overwrite_partitions, overwrite_table, read_stored
 from tests.conftest import data_dir
 
 
@@ -26,7 +27,7 @@ def test_snapshot_reload_replaces_one_date(spark, scratch):
     dates = [r[0] for r in once][:3]
     again = _rows(pace.snapshot_partition_load(spark, source, target, dates=dates[:1]))
     assert again == once
-    stored = spark.read.parquet(target)
+    stored = read_stored(spark, target)
     assert stored.count() == spark.read.parquet(os.path.join(source, "booked_snapshots.parquet")).count()
 
 
@@ -38,7 +39,7 @@ def test_daily_append_in_any_order_equals_report(spark, scratch):
     random.Random(7).shuffle(days)
     for day in days:
         pace.append_pace_day(spark, source, target, day, params)
-    stored = spark.read.parquet(target).select(*pace.PACE_COLUMNS)
+    stored = read_stored(spark, target).select(*pace.PACE_COLUMNS)
     want = pace.pace_department_revenue(spark, source, params)
     assert stored.count() == want.count()
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
@@ -49,9 +50,10 @@ def test_quarantine_counts_add_up(spark, scratch):
     report = {r["reason"]: r["rows"] for r in pace.posting_quarantine(spark, source, scratch).collect()}
     total = spark.read.parquet(os.path.join(source, "ledger_postings.parquet")).count()
     assert sum(report.values()) == total
-    clean = spark.read.parquet(os.path.join(scratch, "clean"))
+    clean = quality.clean_rows(spark, scratch)
     assert clean.count() == report["valid"]
-    held = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    held = quality.quarantined_rows(spark, scratch)
+    assert held.count() == total - clean.count()
     assert held.filter(F.col("reason") == "valid").count() == 0
 
 
@@ -64,7 +66,7 @@ def test_refresh_is_repeatable(spark, scratch):
     names = {r[0] for r in first}
     assert names == {"sales_group_dimension", "channel_dimension", "property_dimension",
                      "pace_department_revenue", "hotel_order_guests", "order_payments_report"}
-    log = spark.read.parquet(os.path.join(scratch, "a", "refresh_log")).collect()
+    log = read_stored(spark, os.path.join(scratch, "a", "refresh_log")).collect()
     assert {r["run_date"] for r in log} == {PaceParams().as_of}
     assert len({r["run_time"] for r in log}) == 1
     assert dt.date(2025, 6, 15) == PaceParams().as_of
@@ -77,10 +79,10 @@ def test_smaller_source_and_emptied_date_leave_no_old_rows(spark, scratch):
     loaded = _rows(pace.snapshot_partition_load(spark, source, target))
     assert sum(row[1] for row in loaded) == spark.read.parquet(os.path.join(source, "booked_snapshots.parquet")).count()
     day = loaded[0][0]
-    emptied = spark.read.parquet(target).where(F.col("business_date") != day)
+    emptied = read_stored(spark, target).where(F.col("business_date") != day)
     overwrite_partitions(emptied.where(F.lit(False)), target, "business_date", [day])
-    assert spark.read.parquet(target).where(F.col("business_date") == day).count() == 0
-    assert spark.read.parquet(target).count() == sum(row[1] for row in loaded[1:])
+    assert read_stored(spark, target).where(F.col("business_date") == day).count() == 0
+    assert read_stored(spark, target).count() == sum(row[1] for row in loaded[1:])
 
 
 def test_failed_rebuild_keeps_the_old_table(spark, scratch):
@@ -88,4 +90,16 @@ def test_failed_rebuild_keeps_the_old_table(spark, scratch):
     overwrite_table(spark.range(3), path)
     with pytest.raises(Exception, match="broken on purpose"):
         overwrite_table(spark.range(3).select(F.raise_error(F.lit("broken on purpose")).cast("bigint").alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
+    assert read_stored(spark, path).count() == 3
+
+
+def test_load_stopped_before_its_log_line_changes_nothing(spark, scratch):
+    path = os.path.join(scratch, "table")
+    overwrite_partitions(spark.range(6).selectExpr("id", "id % 3 AS part"), path, "part")
+    # What a killed load leaves: some rows of a new version, and no line in the log.
+    spark.range(9).selectExpr("id", "id % 3 AS part").write.partitionBy("part").parquet(f"{path}/data/version=000000002-killed")
+    assert read_stored(spark, path).count() == 6
+    overwrite_partitions(spark.range(1).selectExpr("id + 10 AS id", "1L AS part"), path, "part", [1, 2])
+    assert _rows(read_stored(spark, path)) == [(0, 0), (3, 0), (10, 1)]
+    overwrite_partitions(read_stored(spark, path).where("part = 0"), path, "part")
+    assert _rows(read_stored(spark, path)) == [(0, 0), (3, 0)]

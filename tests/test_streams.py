@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from paceworks.plans import shop
+from paceworks.sources.sinks import read_stored
 from paceworks.streaming import batches, orders, postings
 from tests.conftest import data_dir
 
@@ -102,3 +103,27 @@ def test_replayed_batch_replaces_only_its_own_rows(spark, scratch):
     batches.write_batch(second, scratch, 1)
     rows = batches.read_batches(spark, scratch).select("key", "value").collect()
     assert sorted(map(tuple, rows)) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_compaction_stores_one_row_per_key_and_ignores_replays(spark, scratch):
+    def newest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"), F.sum("n").alias("n"))
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "key int, value string, n bigint")
+
+    def stored():
+        return sorted(map(tuple, read_stored(spark, f"{scratch}/base").collect()))
+
+    batches.write_batch(batch((1, "a", 1), (2, "b", 1)), scratch, 0)
+    batches.write_batch(batch((1, "c", 1)), scratch, 1)
+    batches.compact(spark, scratch, newest)
+    assert stored() == [(1, "c", 2), (2, "b", 1)]
+    batches.write_batch(batch((1, "c", 1)), scratch, 1)  # replayed after its compaction
+    batches.write_batch(batch((2, "d", 5)), scratch, 2)
+    # A compaction that is stopped leaves rows without a line in the log.
+    batch((9, "x", 9)).write.parquet(f"{scratch}/base/data/version=000000002-killed")
+    for _ in range(2):
+        assert sorted(map(tuple, newest(batches.read_batches(spark, scratch)).collect())) == [(1, "c", 2), (2, "d", 6)]
+        batches.compact(spark, scratch, newest)
+        assert stored() == [(1, "c", 2), (2, "d", 6)]
