@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 SIZES = (64, 512, 4096, 32768)
 HASHES = 3
 ROUNDS = 24
-#: Words end at spaces and line breaks; in scripts without spaces, every character is a word.
-WORD_END = r"(?<=\n)|[^\S\n]+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
-#: One word in so many ends a paragraph by its hash, so that texts without sentence ends have several parts.
-CHOSEN_WORDS = 8
-#: The first words of a text are paragraphs of their own, so that texts of a few words have several parts too.
-FIRST_WORDS = 8
+#: A paragraph ends with a line, and with a sentence or word that has certain last letters. These are rare enough to make
+#: paragraphs of some length, and frequent enough to cut long stretches without lines.
+PARAGRAPH_END = r"(?<=\n)|(?<=[a-hA-H0-4][.!?])|(?<=[。！？])|(?<=[a-d0-4][hpx08ьйх])(?=\s)"
+#: Words end at white space; in scripts without spaces, every character is a word.
+WORD_END = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+#: The first words of a text, within so many characters, are paragraphs too, so that texts of a few words have several parts.
+FIRST_WORDS, FIRST_CHARACTERS = 8, 200
 
 CELL = "struct<cell: int, count: int, digest: bigint, mark: bigint>"
 
@@ -33,24 +34,19 @@ CELL = "struct<cell: int, count: int, digest: bigint, mark: bigint>"
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; a NULL or blank text has none.
 
-    A paragraph ends with a line, with a sentence, or with a word whose hash
-    meets a fixed condition; the first few words stand alone.  The length of
-    the text plays no part, so unchanged parts of an edited text keep their
+    Where a text is cut depends on the few characters before the cut and not
+    on the text's length, so unchanged parts of an edited text keep their
     digests.
     """
-    def ends(word: Column) -> Column:
-        return word.rlike(r"[.!?\n]$") | (F.pmod(F.xxhash64(word), F.lit(CHOSEN_WORDS)) == 0)
-
-    def digests(words: Column) -> Column:
-        size = F.size(words)
-        stops = F.filter(F.sequence(F.lit(1), size), lambda at: (at <= FIRST_WORDS) | (at == size) | ends(F.get(words, at - 1)))
-        return _let(stops, lambda stops: F.transform(stops, lambda stop, n: _let(
-            F.when(n == 0, F.lit(0)).otherwise(F.get(stops, n - 1)),
-            lambda before: F.xxhash64(F.array_join(F.slice(words, before + 1, stop - before), " ")))))
-
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_END), lambda word: F.trim(word) != "")
-    return F.array_distinct(_let(words, lambda words: F.when(F.size(words) == 0, F.array().cast("array<bigint>"))
-                                 .otherwise(digests(words))))
+    whole = F.coalesce(text, F.lit(""))
+    words = F.filter(F.split(F.substring(whole, 1, FIRST_CHARACTERS), WORD_END), lambda word: word != "")
+    parts = F.filter(F.transform(F.split(whole, PARAGRAPH_END), lambda part: F.btrim(part, F.lit(" \t\r\n\f\x0b"))),
+                     lambda part: part != "")
+    # A text that the first words tell whole needs no other parts.
+    is_told = (F.length(whole) <= FIRST_CHARACTERS) & (F.size(words) <= FIRST_WORDS)
+    return F.array_distinct(F.concat(
+        F.transform(F.slice(words, 1, FIRST_WORDS), lambda word: F.xxhash64(word)),
+        F.transform(F.when(is_told, F.array().cast("array<string>")).otherwise(parts), lambda part: F.xxhash64(part))))
 
 
 def _entries(digest: Column, sign: Column | int, size: int) -> Column:
@@ -65,20 +61,22 @@ def _entries(digest: Column, sign: Column | int, size: int) -> Column:
 
 def _combined(entries: Column) -> Column:
     """One entry per cell that is not empty, in cell order."""
-    def add(state: Column, entry: Column) -> Column:
-        last = state["last"]
-        same = last["cell"] == entry["cell"]
-        both = F.struct(last["cell"].alias("cell"), (last["count"] + entry["count"]).alias("count"),
-                        last["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
-                        last["mark"].bitwiseXOR(entry["mark"]).alias("mark"))
-        return F.when(same, F.struct(state["done"].alias("done"), both.alias("last"))).otherwise(
-            F.struct(F.concat(state["done"], F.array(last)).alias("done"), entry.alias("last")))
-
-    nothing = F.struct(F.array().cast(f"array<{CELL}>").alias("done"),
-                       F.struct(F.lit(-1).alias("cell"), F.lit(0).alias("count"), F.lit(0).cast("bigint").alias("digest"),
-                                F.lit(0).cast("bigint").alias("mark")).alias("last"))
-    cells = F.aggregate(F.sort_array(entries), nothing, add,
-                        lambda state: F.concat(state["done"], F.array(state["last"])))
+    def add(total: Column, entry: Column) -> Column:
+        return F.struct(entry["cell"].alias("cell"), (total["count"] + entry["count"]).alias("count"),
+                        total["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
+                        total["mark"].bitwiseXOR(entry["mark"]).alias("mark"))
+
+    nothing = F.struct(F.lit(-1).alias("cell"), F.lit(0).alias("count"), F.lit(0).cast("bigint").alias("digest"),
+                       F.lit(0).cast("bigint").alias("mark"))
+
+    def of_cells(ordered: Column) -> Column:
+        # A cell's entries stand in a row, so each is looked at a fixed number of times.
+        starts = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda at: (at == 0) | (
+            F.get(ordered, at)["cell"] != F.get(ordered, at - 1)["cell"]))
+        return _let(starts, lambda starts: F.transform(starts, lambda start, n: F.aggregate(
+            F.slice(ordered, start + 1, F.coalesce(F.get(starts, n + 1), F.size(ordered)) - start), nothing, add)))
+
+    cells = F.when(F.size(entries) == 0, F.array().cast(f"array<{CELL}>")).otherwise(_let(F.sort_array(entries), of_cells))
     return F.filter(cells, lambda cell: (cell["count"] != 0) | (cell["digest"] != 0) | (cell["mark"] != 0))
 
 
@@ -89,22 +87,24 @@ def sketch(digests: Column, size: int = SIZES[0]) -> Column:
 
 def recovered_differences(left: Column, right: Column, size: int = SIZES[0]) -> Column:
     """Digests that only one of two sketches has, with 1 for left and -1 for right; NULL if peeling gets stuck."""
-    def pure(cells: Column) -> Column:
-        alone = F.filter(cells, lambda cell: (F.abs(cell["count"]) == 1)
-                         & (cell["mark"] == F.xxhash64(cell["digest"], F.lit(HASHES))))
-        return F.array_distinct(F.transform(alone, lambda cell: F.struct(cell["digest"].alias("digest"),
-                                                                         cell["count"].alias("side"))))
+    sides = {"left": 1, "right": -1}
+
+    def freed(cells: Column) -> list[Column]:
+        """The digests that stand alone in a cell, apart by side, as plain numbers that are quick to tell apart."""
+        return [F.array_distinct(F.transform(
+            F.filter(cells, lambda cell: (cell["count"] == sign) & (cell["mark"] == F.xxhash64(cell["digest"], F.lit(HASHES)))),
+            lambda cell: cell["digest"])).alias(side) for side, sign in sides.items()]
 
     def start(cells: Column) -> Column:
-        return F.struct(cells.alias("cells"), pure(cells).alias("free"),
-                        F.array().cast("array<struct<digest: bigint, side: int>>").alias("found"))
+        return F.struct(cells.alias("cells"), *freed(cells), F.array().cast("array<struct<digest: bigint, side: int>>").alias("found"))
 
     def peel(state: Column, _: Column) -> Column:
-        removed = F.flatten(F.transform(state["free"], lambda one: _entries(one["digest"], -one["side"], size)))
-        return F.when(F.size(state["free"]) == 0, state).otherwise(
-            _let(_combined(F.concat(state["cells"], removed)), lambda cells: F.struct(
-                cells.alias("cells"), pure(cells).alias("free"),
-                F.concat(state["found"], state["free"]).alias("found"))))
+        removed = [F.flatten(F.transform(state[side], lambda digest: _entries(digest, -sign, size))) for side, sign in sides.items()]
+        found = [F.transform(state[side], lambda digest: F.struct(digest.alias("digest"), F.lit(sign).alias("side")))
+                 for side, sign in sides.items()]
+        return F.when(F.size(state["left"]) + F.size(state["right"]) == 0, state).otherwise(
+            _let(_combined(F.concat(state["cells"], *removed)), lambda cells: F.struct(
+                cells.alias("cells"), *freed(cells), F.concat(state["found"], *found).alias("found"))))
 
     negative = F.transform(right, lambda cell: F.struct(cell["cell"].alias("cell"), (-cell["count"]).alias("count"),
                                                         cell["digest"].alias("digest"), cell["mark"].alias("mark")))
