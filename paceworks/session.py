@@ -7,6 +7,7 @@ machine-local folder; callers (or tests) set that setting when it is unset.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -82,3 +83,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables, below the shared folder."""
     return posixpath.join(shared_dir(spark), "paceworks", *parts)
+
+
+def source_job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A folder for what one job keeps of one source, so that two sources never mix."""
+    return job_dir(spark, job, hashlib.sha256(source_dir.encode()).hexdigest()[:16])

@@ -12,13 +12,11 @@ stopped leaves the old base and its batches as they were.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceworks.session import job_dir
 from paceworks.sources.sinks import overwrite_table, read_stored, stored_mark
 
 BATCH = "batch"
@@ -48,8 +46,3 @@ def compact(spark: SparkSession, table_path: str, resolve: Callable[[DataFrame],
     if held is not None and (last is None or last <= held):
         return read_stored(spark, f"{table_path}/base")
     return overwrite_table(resolve(read_batches(spark, table_path)), f"{table_path}/base", mark=last)
-
-
-def stream_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """A folder for one stream over one source, so that two sources never share a checkpoint."""
-    return job_dir(spark, job, hashlib.sha256(source_dir.encode()).hexdigest()[:16])

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paceworks.plans.shop import build_current_orders
+from paceworks.session import source_job_dir
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.batches import compact, read_batches, stream_dir, write_batch
+from paceworks.streaming.batches import compact, read_batches, write_batch
 
 ORDER_STREAM_COLUMNS = ["Id", "modifiedDate", "processed_date", "OrderCode", "PaymentStatus",
                         "TotalPayment"]
@@ -50,6 +51,6 @@ def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
 def order_versions_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run the order-version stream to the end of the available files, and
     return the current orders, stored with one row for each."""
-    root = target or stream_dir(spark, "order_versions_stream", source_dir)
+    root = target or source_job_dir(spark, "order_versions_stream", source_dir)
     start_order_versions(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return compact(spark, f"{root}/table", build_current_orders).select(*ORDER_STREAM_COLUMNS)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paceworks.session import source_job_dir
 from paceworks.sources.schemas import SCHEMAS
-from paceworks.streaming.batches import compact, read_batches, stream_dir, write_batch
+from paceworks.streaming.batches import compact, read_batches, write_batch
 
 DAILY_KEYS = ["trx_date", "resort"]
 
@@ -57,6 +58,6 @@ def read_daily_postings(spark: SparkSession, table_path: str) -> DataFrame:
 def ledger_postings_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run the postings stream to the end of the available files and return
     the daily table."""
-    root = target or stream_dir(spark, "ledger_postings_stream", source_dir)
+    root = target or source_job_dir(spark, "ledger_postings_stream", source_dir)
     start_daily_postings(spark, source_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return compact(spark, f"{root}/table", _total)

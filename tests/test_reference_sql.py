@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from paceworks.plans import (coverage, coverage_sql, hotel, hotel_sql, links, links_sql, orders, orders_sql, pace, pace_sql, reservations,
+from paceworks.plans import (coverage, coverage_sql, history, history_sql, hotel, hotel_sql, links, links_sql, orders, orders_sql, pace, pace_sql, reservations,
                              reservations_sql, shop, shop_sql)
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import data_dir
@@ -46,6 +46,7 @@ CASES = {
     "room_packages_seen": (reservations.room_packages_seen, reservations_sql.ROOM_PACKAGES_SEEN_SQL),
     "reservation_order_link": (links.reservation_order_link, links_sql.RESERVATION_ORDER_LINK_SQL),
     "order_reconciliation": (links.order_reconciliation, links_sql.ORDER_RECONCILIATION_SQL),
+    "order_history": (history.order_history, history_sql.ORDER_HISTORY_SQL),
     "mapping_gaps": (coverage.mapping_gaps, coverage_sql.MAPPING_GAPS_SQL),
     "booked_ledger_daily": (pace.booked_ledger_daily, pace_sql.BOOKED_LEDGER_DAILY_SQL),
     "actuals_ledger_daily": (pace.actuals_ledger_daily, pace_sql.ACTUALS_LEDGER_DAILY_SQL),
