@@ -615,12 +615,6 @@ def ledger_owner_credit(spark: SparkSession, source_dir: str,
                          _as_double(F.col("total_rev")).alias("total_rev"))
 
 
-def pace_date_grid(spark: SparkSession, source_dir: str,
-                   params: PaceParams = PaceParams()) -> DataFrame:
-    """The business date by stay date grid of the pace report."""
-    return build_date_grid(spark, params)
-
-
 def _lens_job(spark: SparkSession, source_dir: str, params: PaceParams,
               lenses: list[Lens]) -> DataFrame:
     credit = credited_ledgers(_pace_sources(spark, source_dir), params,
@@ -679,12 +673,6 @@ def budget_run_rate(spark: SparkSession, source_dir: str,
     return build_budget_run_rate(budget_alignment(spark, source_dir, params))
 
 
-def pace_horizon_labels(spark: SparkSession, source_dir: str,
-                        params: PaceParams = PaceParams()) -> DataFrame:
-    """Horizon bucket and display month of each business date and stay month."""
-    return build_horizon_labels(spark, params)
-
-
 def department_resorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resort codes of the two sales departments the pace report covers."""
     return build_department_resorts(read_table(spark, source_dir, "property_map"))

@@ -110,7 +110,6 @@ SELECT CAST(b AS DATE) AS business_date, CAST(d AS DATE) AS stay_date
 FROM generate_series({_FIRST_B}, {_AS_OF}, INTERVAL 1 DAY) t(b),
      generate_series({_STAY_START}, {_STAY_END}, INTERVAL 1 DAY) s(d)"""
 
-PACE_DATE_GRID_SQL = _GRID
 
 
 def _lens(name: str, cutoff: str, stay: str) -> str:
@@ -201,19 +200,6 @@ SELECT business_date, year, month, resort, account, sale_group, sic,
 FROM d
 """
 
-PACE_HORIZON_LABELS_SQL = f"""
-WITH m AS (SELECT DISTINCT business_date, year(stay_date) AS year, month(stay_date) AS month
-           FROM ({_GRID}) WHERE year(stay_date) >= {_P.report_year_floor})
-SELECT business_date, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month,
-  CASE WHEN year * 12 + month < year(business_date) * 12 + month(business_date) THEN 'Last months'
-       WHEN (year = year(business_date) AND month BETWEEN month(business_date) AND month(business_date) + 3)
-         OR (year = year(business_date) + 1 AND month(business_date) - month > 8)
-       THEN 'Current & next 3 months'
-       ELSE 'Next months' END AS type,
-  CAST(year AS VARCHAR) || ' - ' || lpad(CAST(month AS VARCHAR), 2, '0') AS month_type
-FROM m
-"""
-
 DEPARTMENT_RESORTS_SQL = """
 SELECT DISTINCT property_code FROM property_map
 WHERE pkd IN ('SALES NORTH', 'SALES SOUTH') AND property_code IS NOT NULL

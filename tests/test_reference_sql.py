@@ -51,14 +51,12 @@ CASES = {
     "booked_ledger_daily": (pace.booked_ledger_daily, pace_sql.BOOKED_LEDGER_DAILY_SQL),
     "actuals_ledger_daily": (pace.actuals_ledger_daily, pace_sql.ACTUALS_LEDGER_DAILY_SQL),
     "ledger_owner_credit": (pace.ledger_owner_credit, pace_sql.LEDGER_OWNER_CREDIT_SQL),
-    "pace_date_grid": (pace.pace_date_grid, pace_sql.PACE_DATE_GRID_SQL),
     "pace_position": (pace.pace_position, pace_sql.PACE_POSITION_SQL),
     "pace_last_year": (pace.pace_last_year, pace_sql.PACE_LAST_YEAR_SQL),
     "pace_pickup": (pace.pace_pickup, pace_sql.PACE_PICKUP_SQL),
     "budget_unpivot": (pace.budget_unpivot, pace_sql.BUDGET_UNPIVOT_SQL),
     "budget_alignment": (pace.budget_alignment, pace_sql.BUDGET_ALIGNMENT_SQL),
     "budget_run_rate": (pace.budget_run_rate, pace_sql.BUDGET_RUN_RATE_SQL),
-    "pace_horizon_labels": (pace.pace_horizon_labels, pace_sql.PACE_HORIZON_LABELS_SQL),
     "department_resorts": (pace.department_resorts, pace_sql.DEPARTMENT_RESORTS_SQL),
     "sales_group_dimension": (pace.sales_group_dimension, pace_sql.SALES_GROUP_DIMENSION_SQL),
     "pace_department_revenue": (pace.pace_department_revenue, pace_sql.PACE_DEPARTMENT_REVENUE_SQL),
