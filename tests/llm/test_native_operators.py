@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from paceworks.llm import chat_windows, fingerprints, url_rules
@@ -22,24 +23,41 @@ def test_host_rules_and_mined_rules(spark):
                    5: ("spam.org", "/buy/2", None, "block"), 6: ("ok.org", "/", None, "allow")}
 
 
-def test_sketches_give_back_the_differing_paragraphs(spark):
-    def text(numbers):
-        return "\n".join(f"Paragraph number {n} of a text that is long enough" for n in numbers)
+def _numbered(numbers):
+    return "\n".join(f"Paragraph number {n} of a text that is long enough" for n in numbers)
 
-    pairs = [(text(range(60)), text(range(5, 62))), (text(range(60)), text(range(60))), (None, ""), ("a b c", "a b d"),
-             (text(range(400)), text(range(500, 900)))]
-    rows = spark.createDataFrame(pairs, "a string, b string").select(
-        fingerprints.paragraph_digests(F.col("a")).alias("a"), fingerprints.paragraph_digests(F.col("b")).alias("b"))
-    rows = rows.withColumns({"sa": fingerprints.sketch(F.col("a")), "sb": fingerprints.sketch(F.col("b"))})
-    got = rows.select("a", "b", fingerprints.likeness(*map(F.col, ("a", "b", "sa", "sb"))).alias("near"),
-                      fingerprints.recovered_differences(F.col("sa"), F.col("sb")).alias("found")).collect()
-    for row in got:
-        left, right = set(row["a"]), set(row["b"])
-        assert abs(row["near"] - (len(left & right) / len(left | right) if left | right else 1)) < 1e-9
-    assert {tuple(one) for one in got[0]["found"]} == {
-        *((digest, 1) for digest in set(got[0]["a"]) - set(got[0]["b"])),
-        *((digest, -1) for digest in set(got[0]["b"]) - set(got[0]["a"]))}
-    assert got[4]["found"] is None
+
+VERSIONS = [(_numbered(range(60)), _numbered(range(5, 62))), (_numbered(range(60)), _numbered(range(60))), (None, ""), ("a b c", "a b d"),
+            (_numbered(range(400)), _numbered(range(500, 900))), ("", "a"), ("a b c", "a b d")]
+
+
+def test_peeling_gives_back_the_differing_paragraphs(spark):
+    pairs = spark.createDataFrame([(n, 1, *pair) for n, pair in enumerate(VERSIONS)], "row bigint, place int, a string, b string").select(
+        "row", "place", fingerprints.paragraph_digests(F.col("a")).alias("left"), fingerprints.paragraph_digests(F.col("b")).alias("right"))
+    cells = fingerprints.peeled(fingerprints.subtracted(fingerprints.sketches(pairs))).collect()
+    stuck = {cell["row"] for cell in cells if cell["cell"] >= 0}
+    assert stuck == {4}
+    for row in pairs.collect():
+        left, right = set(row["left"]), set(row["right"])
+        found = [(cell["recovered"], cell["count"]) for cell in cells
+                 if cell["row"] == row["row"] and cell["cell"] == fingerprints.RECOVERED]
+        if row["row"] not in stuck:
+            assert sorted(found) == sorted([*((one, 1) for one in left - right), *((one, -1) for one in right - left)])
+
+
+@pytest.mark.parametrize("sizes", [fingerprints.SIZES, (4, 16), (2,)])
+def test_likeness_is_exact_at_any_sketch_size(spark, sizes):
+    rows = spark.createDataFrame([(None if n == 3 else n, *pair, pair[0]) for n, pair in enumerate(VERSIONS)],
+                                 "row bigint, base string, other string, same string")
+    digests = [[set(one) for one in row] for row in rows.select(
+        *[fingerprints.paragraph_digests(F.col(name)) for name in ("base", "other")]).collect()]
+    got = fingerprints.compare_versions(rows, "base", ["other", "same"], sizes).collect()
+    expected = [len(left & right) / len(left | right) if left | right else 1 for left, right in digests]
+    assert sorted((row["row"] if row["row"] is not None else 3, round(row["near_other"], 9)) for row in got) == [
+        (n, round(near, 9)) for n, near in enumerate(expected)]
+    assert all(row["near_same"] == 1 and row["base_fingerprint"] == row["same_fingerprint"] for row in got)
+    assert all((row["near_other"] == 1) == (row["base_fingerprint"] == row["other_fingerprint"]) for row in got)
+    assert fingerprints.compare_versions(rows.limit(0), "base", ["other"], sizes).count() == 0
 
 
 def test_unchanged_parts_keep_their_digests_at_any_length(spark):
