@@ -26,6 +26,8 @@ ROUNDS = 4
 #: Digests that a task sums at a time; their cells take up to about 200 MB.
 TASK_DIGESTS = 250_000
 MOST_TASKS = 100_000
+#: So many names of pairs, 12 bytes each, are sent to every task; more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 #: A paragraph ends with a line, and with a sentence or word that has certain last letters. These are rare enough to make
 #: paragraphs of some length, and frequent enough to cut long stretches without lines.
 PARAGRAPH_END = r"(?<=\n)|(?<=[a-hA-H0-4][.!?])|(?<=[。！？])|(?<=[a-d0-4][hpx08ьйх])(?=\s)"
@@ -159,19 +161,23 @@ def compare_versions(texts: DataFrame, base: str, others: list[str], sizes: tupl
             F.struct(F.lit(n).alias("place"), F.col(arrays[0]).alias("left"), F.col(arrays[n]).alias("right"))
             for n in range(1, len(versions))])))
 
-    first = found = _differences(pairs(_dealt(told.select("row", *arrays), *arrays)), sizes[0]).checkpoint()
-    answers = first
-    for size in sizes[1:]:
+    def unpeeled(found: DataFrame) -> DataFrame | None:
+        """The pairs that peeling got stuck on, with their digests."""
         stuck = found.where(F.col("differing").isNull()).select(*PAIR)
-        if stuck.isEmpty():
+        count = stuck.count()
+        return pairs(told).join(F.broadcast(stuck) if count <= BROADCAST_PAIRS else stuck, list(PAIR), "left_semi") if count else None
+
+    answers = found = _differences(pairs(_dealt(told.select("row", *arrays), *arrays)), sizes[0]).checkpoint()
+    left = unpeeled(found)
+    for size in sizes[1:]:
+        if left is None:
             break
-        left = pairs(told).join(stuck, list(PAIR), "left_semi")
         found = _differences(_dealt(left, "left", "right"), size).select(*PAIR, "differing").checkpoint()
-        answers = answers.unionByName(found, allowMissingColumns=True)
-    stuck = found.where(F.col("differing").isNull()).select(*PAIR)
-    direct = pairs(told).join(stuck, list(PAIR), "left_semi").select(*PAIR, (
-        F.size(F.array_except("left", "right")) + F.size(F.array_except("right", "left"))).cast("bigint").alias("differing"))
-    answers = answers.unionByName(direct, allowMissingColumns=True)
+        answers, left = answers.unionByName(found, allowMissingColumns=True), unpeeled(found)
+    if left is not None:
+        answers = answers.unionByName(left.select(*PAIR, (
+            F.size(F.array_except("left", "right")) + F.size(F.array_except("right", "left"))).cast("bigint").alias("differing")),
+            allowMissingColumns=True)
 
     def of_place(n: int, name: str) -> Column:
         return F.max(F.when(F.col("place") == n, F.col(name)))
@@ -185,9 +191,10 @@ def compare_versions(texts: DataFrame, base: str, others: list[str], sizes: tupl
         return F.lower(F.concat(*[F.lpad(F.hex(F.coalesce(f"{part}_{n}", F.lit(0))), 16, "0") for part in ("digest", "mark")]))
 
     def near(n: int) -> Column:
-        total, differing = F.size(arrays[0]) + F.size(arrays[n]), F.coalesce(f"differing_{n}", F.lit(0))
+        total, differing = F.col("size_0") + F.col(f"size_{n}"), F.coalesce(f"differing_{n}", F.lit(0))
         return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
 
-    return told.join(by_row, "row", "left").select(
+    sized = told.select("kept", "row", *[F.size(name).alias(f"size_{n}") for n, name in enumerate(arrays)])
+    return sized.join(by_row, "row", "left").select(
         "kept.*", *[fingerprint(n).alias(f"{name}_fingerprint") for n, name in enumerate(versions)],
         *[near(n).alias(f"near_{name}") for n, name in enumerate(versions) if n])
