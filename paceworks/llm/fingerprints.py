@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SIZES = (128, 1024, 8192, 65536)
 TABLES = 3
 #: Each round takes lone digests out of every table in turn.
-ROUNDS = 4
+ROUNDS = 3
 #: Digests that a task sums at a time; their cells take up to about 200 MB.
 TASK_DIGESTS = 250_000
 MOST_TASKS = 100_000
