@@ -9,17 +9,18 @@ word by word.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
-#: The benchmark is searched in blocks of so many items, so that a task's tables stay bounded.
-BLOCK_ITEMS = 20_000
+#: The benchmark is searched in blocks of about so many characters, and a worker keeps the tables of so many blocks.
+BLOCK_CHARS, KEPT_BLOCKS = 1_000_000, 4
 #: Letters, digits and everything beyond ASCII make up words; A-Z count as a-z.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
@@ -80,12 +81,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
     return union
 
 
-def _block_search(items: list[tuple[str, str | None]], window: int, text: Column, found: Column) -> Column:
+_searches: dict[str, list[PhraseSearch]] = {}
+
+
+def _searches_of(block: str, items: Broadcast, window: int) -> list[PhraseSearch]:
+    """The search tables of a block, kept between the batches of a worker; the oldest make room for new ones."""
+    if block not in _searches:
+        while len(_searches) >= KEPT_BLOCKS:
+            del _searches[next(iter(_searches))]
+        _searches[block] = phrase_searches(items.value, window)
+    return _searches[block]
+
+
+def _block_search(items: Broadcast, window: int, text: Column, found: Column) -> Column:
     """Add one block's occurrences to what earlier blocks found."""
+    block = uuid.uuid4().hex
 
     @F.arrow_udf("struct<n_words: bigint, spans: array<int>, items: array<string>>")
     def searched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        searches = phrase_searches(items, window)
+        searches = _searches_of(block, items, window)
         rows = []
         for value, before in zip(texts, earlier.to_pylist()):
             words = plain_words(value.as_py())
@@ -104,20 +118,34 @@ def _block_search(items: list[tuple[str, str | None]], window: int, text: Column
     return searched(text, found)
 
 
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str, str | None]]]:
+    """Ids and texts of the benchmark's items, in blocks of bounded size; at least one block."""
+    block, size, some = [], 0, False
+    rows = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string"), "text")
+    for item, text in rows.toLocalIterator():
+        block.append((item, text))
+        size += len(item) + len(text or "")
+        if size >= block_chars:
+            yield block
+            block, size, some = [], 0, True
+    if block or not some:
+        yield block
+
+
 def benchmark_overlap(benchmark: DataFrame, text: Column, window: int = WINDOW_WORDS,
-                      block_items: int = BLOCK_ITEMS) -> Column:
+                      block_chars: int = BLOCK_CHARS) -> Column:
     """A struct column: ``n_words`` of the text, ``spans`` (starts and ends, in turn, of the words
     that lie in benchmark windows) and ``items`` (sorted ids of the items found, as text).
 
     A NULL or empty text has no words; neither does a benchmark item without
     words match anything.  Items that share an id count as one.
+
+    The driver holds one block of the benchmark at a time.  Each block goes to the executors as a broadcast
+    of bounded size, and every text is searched for all of them in turn.
     """
-    rows = ((str(row["item_id"]), row["text"]) for row in benchmark.select("item_id", "text").toLocalIterator()
-            if row["item_id"] is not None)
     found = F.lit(None).cast("struct<n_words: bigint, spans: array<int>, items: array<string>>")
-    first = True
-    while (block := list(islice(rows, block_items))) or first:
-        found, first = _block_search(block, window, text, found), False
+    for block in _blocks(benchmark, block_chars):
+        found = _block_search(benchmark.sparkSession.sparkContext.broadcast(block), window, text, found)
     return found
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +26,44 @@ def test_host_rules_and_mined_rules(spark):
                    5: ("spam.org", "/buy/2", None, "block"), 6: ("ok.org", "/", None, "allow")}
 
 
+def test_mined_rules_equal_counted_token_sets(spark):
+    random_ = random.Random(2)
+    urls = [f"http://{random_.choice('abc')}.org/{random_.choice('pqr')}/{random_.choice('xyz')}?{random_.choice('st')}=1"
+            for _ in range(400)]
+    bad = [("a.org/p" in url or "/q/x" in url) != (random_.random() < 0.1) for url in urls]
+    labelled = spark.createDataFrame([(url, "block" if one else "allow") for url, one in zip(urls, bad)],
+                                     "url string, verdict string")
+    baskets = [(set(row[0]), row[1]) for row in labelled.select(url_rules.url_tokens(F.col("url")), "verdict").collect()]
+    share = Counter(verdict for _, verdict in baskets)
+    together, alone = Counter(), Counter()
+    for tokens, verdict in baskets:
+        for size in range(1, len(tokens) + 1):
+            for some in itertools.combinations(sorted(tokens), size):
+                together[some, verdict] += 1
+                alone[some] += 1
+    want = {(some, verdict): n / alone[some] for (some, verdict), n in together.items()
+            if n >= 0.05 * len(urls) and n / alone[some] >= 0.7 and n / alone[some] > share[verdict] / len(urls)}
+    rules = url_rules.mine_rules(labelled, 0.05, 0.7)
+    mined = {(tuple(sorted(row["tokens"])), row["verdict"]): row["confidence"] for row in rules.collect()}
+    assert mined == pytest.approx(want) and want
+
+    verdicts = {row["url"]: row["mined"] for row in url_rules.mined_verdicts(labelled, rules).collect()}
+    for url, (tokens, _) in zip(urls, baskets):
+        fitting = [(confidence, together[some, verdict], verdict) for (some, verdict), confidence in want.items()
+                   if tokens >= set(some)]
+        best = {verdict for confidence, n, verdict in fitting if (confidence, n) == max(fitting)[:2]}
+        assert verdicts.get(url) in (best or {None})
+    assert min(Counter(verdicts.values()).values()) > 5
+
+
+def test_urls_without_labels_or_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x"), (1, "http://a.org/x"), (None, None)], "page_id bigint, url string")
+    none = spark.createDataFrame([], "url string, verdict string")
+    judged = url_rules.judge_urls(pages, none, [url_rules.HostRule("b.org", "/", "block")]).collect()
+    assert len(judged) == 3 and {row["verdict"] for row in judged} == {"allow"}
+    assert url_rules.judge_urls(pages.limit(0), none, [url_rules.HostRule("b.org", "/", "block")]).count() == 0
+
+
 def _numbered(numbers):
     return "\n".join(f"Paragraph number {n} of a text that is long enough" for n in numbers)
 

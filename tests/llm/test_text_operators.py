@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -92,6 +93,15 @@ def _jaccard_repeats(texts):
         other and 10 * len(words & other) >= 8 * len(words | other) for _, _, other in lines[:n])}
 
 
+def test_operators_give_no_rows_for_an_empty_table(spark, model):
+    none = _documents(spark, [""]).limit(0)
+    definition = jobs.tokenizer_file("byte_bpe_50k.json").decode()
+    for result in (jobs.encode_documents(none), line_dedup.drop_repeated_lines(none), line_dedup.repeated_lines(none),
+                   simhash.near_duplicate_groups(none, 3, 2), simhash.drop_near_duplicates(none, 3, 2),
+                   none.select(token_counts.token_count(definition, F.col("text")))):
+        assert result.count() == 0
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     random_ = random.Random(3)
     base = [_words(random_, n) for n in (1, 4, 5, 9, 20, 60, 75, 90, 170)]
@@ -195,11 +205,57 @@ def test_benchmark_words_equal_a_plain_search(spark):
                         found.add(str(item))
         return len(words), len(hit), sorted(found)
 
-    for block in (2, 100):
-        found = decontamination.benchmark_overlap(benchmark, F.col("text"), block_items=block)
+    for size in (1, 60, 10_000):
+        found = decontamination.benchmark_overlap(benchmark, F.col("text"), block_chars=size)
         rows = _documents(spark, texts).select("doc_id", found.alias("o")).select(
             "doc_id", "o.n_words", decontamination.hit_words(F.col("o")).alias("n"), "o.items").collect()
         assert {row[0]: tuple(row[1:]) for row in rows} == {at: plain(text) for at, text in enumerate(texts)}
+    none = decontamination.benchmark_overlap(benchmark.limit(0), F.col("text"))
+    assert not _documents(spark, texts).where(decontamination.is_contaminated(none)).count()
+
+
+def _edits(term, word):
+    """Levenshtein distance by the plain table."""
+    row = list(range(len(word) + 1))
+    for at, letter in enumerate(term, 1):
+        before, row[0] = row[0], at
+        for n, other in enumerate(word, 1):
+            before, row[n] = row[n], min(row[n] + 1, row[n - 1] + 1, before + (letter != other))
+    return row[-1]
+
+
+def test_lexicon_weights_equal_plain_edit_distances():
+    random_ = random.Random(4)
+
+    def word(low, high):
+        return "".join(random_.choice("abc") for _ in range(random_.randrange(low, high)))
+
+    terms = [toxicity.Term(text, 1 + n / 7, n % 4 == 0) for n, text in enumerate({word(3, 12) for _ in range(25)})]
+    automaton = toxicity.LexiconAutomaton(terms)
+    found = 0
+    for text in [word(0, 14) for _ in range(1500)] + [term.text for term in terms]:
+        want = max([0.0, *(term.weight for term in terms if term.stem and text.startswith(term.text)),
+                    *(term.weight / (1 + _edits(term.text, text)) for term in terms
+                      if not term.stem and _edits(term.text, text) <= term.edits)])
+        assert automaton.weight(text) == pytest.approx(want), text
+        found += want > 0
+    assert 100 < found < 1500
+
+
+def test_machine_scores_equal_the_sum_over_all_pairs():
+    random_ = np.random.default_rng(6)
+    machine = quality.FactorisationMachine(0.2, random_.normal(0, 0.3, quality.FEATURES).astype(np.float32),
+                                           random_.normal(0, 0.3, (quality.FEATURES, quality.FACTORS)).astype(np.float32))
+    texts = ["", "One plain line, twice. One plain line, twice.", "3 x 3 = 9\n\n漢字", None]
+    want, got = [], []
+    for part in quality.text_features(pa.array(texts), pa.array([0, 45, None, -3])):
+        got += machine.scores(part).tolist()
+        for low, high in zip(part.starts, part.starts[1:]):
+            ids, values = part.ids[low:high], part.values[low:high]
+            pairs = sum(float(machine.factors[ids[a]] @ machine.factors[ids[b]]) * values[a] * values[b]
+                        for a in range(len(ids)) for b in range(a))
+            want.append(1 / (1 + np.exp(-(machine.bias + float(machine.weights[ids] @ values) + pairs))))
+    assert len(got) == len(texts) and got == pytest.approx(want, abs=1e-5)
 
 
 def test_lexicon_finds_misspellings_and_discounts_quotation():
