@@ -9,7 +9,8 @@ run and still decodes to the same text.
 
 The words of many texts are merged in step: in every step, each word takes the
 best item of its own agenda.  So a task's work is a few operations on whole
-arrays, not one for each word.
+arrays, not one for each word.  A word that occurs often is merged once for all
+occurrences without a skipped merge.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ LITERAL = "\ud800"
 UNIT_WIDTHS = (4, 8, 12, 20, 32)
 #: Units merged at a time, and characters of texts taken together.
 UNIT_BLOCK, TEXT_BLOCK = 50_000, 1 << 19
+#: Distinct units of each width that a worker keeps merged; at least a block.
+KEPT_UNITS = 1 << 17
 NO_MERGE = np.int32(2**31 - 1)
 #: Symbols from here on are characters that no piece holds.
 FOREIGN = 1 << 21
@@ -48,6 +51,32 @@ UNIT_PATTERNS = (
 )
 
 
+class KeptUnits:
+    """Units merged without dropout: their symbols, what they merge to, and after how many merges.
+
+    When ``KEPT_UNITS`` are held, all make room for new ones.
+    """
+
+    def __init__(self, width: int):
+        self.rows, self.merged = (np.empty((KEPT_UNITS, width), np.int32) for _ in range(2))
+        self.merges = np.empty(KEPT_UNITS, np.int64)
+        self._places: dict[int, int] = {}
+
+    def places(self, hashes: np.ndarray, rows: np.ndarray, merge: Callable) -> np.ndarray:
+        """Where the units with these distinct hashes are held; ``merge`` is applied to new ones."""
+        found = np.array([self._places.get(one, -1) for one in hashes.tolist()], np.int64)
+        if len(self._places) + np.count_nonzero(found < 0) > KEPT_UNITS:
+            self._places.clear()
+            found[:] = -1
+        fresh = np.flatnonzero(found < 0)
+        found[fresh] = at = np.arange(len(self._places), len(self._places) + len(fresh))
+        self._places.update(zip(hashes[fresh].tolist(), at.tolist()))
+        self.rows[at] = rows[fresh]
+        for some, merged, number in merge(rows[fresh]):
+            self.merged[at[some]], self.merges[at[some]] = merged, number
+        return found
+
+
 class PieceCodec:
     """Encodes texts to piece ids and back, for one model file's bytes."""
 
@@ -74,6 +103,7 @@ class PieceCodec:
         self._units = next(p for p in UNIT_PATTERNS if all(p.fullmatch(piece) for piece in scores))
         self._seed = mixed(np.array([seed % 2**64], np.uint64))
         self._dropout = dropout
+        self._kept = {width: KeptUnits(width) for width in UNIT_WIDTHS}
         # Pieces are numbered by rank, the best first; the characters that only occur inside pieces follow.
         ranked = sorted(scores, key=lambda piece: (-scores[piece], ids[piece]))
         self._names = [*ranked, *sorted({char for piece in ranked for char in piece} - set(ranked))]
@@ -118,7 +148,7 @@ class PieceCodec:
 
     def _best(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that two neighbouring symbols merge to, which is also its rank; NO_MERGE if none."""
-        pair = left << 22 | right
+        pair = left.astype(np.int64) << 22 | right
         at = np.searchsorted(self._pairs, pair)
         return np.where(self._pairs[at] == pair, self._merged[at], NO_MERGE)
 
@@ -149,12 +179,35 @@ class PieceCodec:
 
     def _merge_together(self, symbols: np.ndarray, units: np.ndarray, starts: np.ndarray, size: np.ndarray,
                         drawn: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Merge many units in step: each takes the best item of its agenda, which is a row of ranks, and skips or merges it.
+        """Merge many units in step.  Symbols stand in rows that are filled up with -1.
 
-        Symbols stand in rows that are filled up with -1.
+        Equal units are merged once without dropout, and kept for later texts.  Units for which no merge on that way is skipped share
+        the result; only the others are merged on their own.
+        """
+        columns = np.arange(width)
+        rows = np.where(columns < size[:, None], symbols[np.minimum(starts[:, None] + columns, len(symbols) - 1)], -1).astype(np.int32)
+        hashes = mixed((rows.astype(np.uint64) * mixed(columns.astype(np.uint64) + np.uint64(1))).sum(1, dtype=np.uint64))
+        distinct, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        kept = self._kept[width]
+        place = kept.places(distinct, rows[first], self._merge_rows)[same]
+        own = (rows != kept.rows[place]).any(1)  # different units with one hash
+        if self._dropout:
+            merges = kept.merges[place]
+            for number in range(merges.max(initial=0)):
+                open_ = np.flatnonzero((merges > number) & ~own)
+                own[open_[self._is_skipped(drawn[open_], number)]] = True
+        done = [(units[~own], kept.merged[place[~own]])]
+        units = units[own]
+        return done + [(units[some], merged) for some, merged, _ in self._merge_rows(rows[own], drawn[own])]
+
+    def _merge_rows(self, rows: np.ndarray, drawn: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Indexes of rows, what they merge to, and after how many merges, skipped ones included.
+
+        Each row takes the best item of its agenda, which is a row of ranks, and skips or merges it.  Nothing
+        is skipped where ``drawn`` is None.
         """
-        columns, done, merges = np.arange(width), [], 0
-        rows = np.where(columns < size[:, None], symbols[np.minimum(starts[:, None] + columns, len(symbols) - 1)], -1)
+        width, merges = rows.shape[1], 0
+        units, columns = np.arange(len(rows)), np.arange(width)
         agenda = np.full(rows.shape, NO_MERGE)
         agenda[:, :-1] = np.where(rows[:, 1:] >= 0, self._best(rows[:, :-1], np.maximum(rows[:, 1:], 0)), NO_MERGE)
         while len(units):
@@ -163,26 +216,29 @@ class PieceCodec:
             best = agenda[every, place]
             going = best < NO_MERGE
             if not going.all():
-                done.append((units[~going], rows[~going]))
-                units, rows, agenda, drawn, place, best = (x[going] for x in (units, rows, agenda, drawn, place, best))
+                yield units[~going], rows[~going], merges
+                units, rows, agenda, place, best = (x[going] for x in (units, rows, agenda, place, best))
+                drawn = drawn if drawn is None else drawn[going]
                 every = every[:len(units)]
-            skipped = self._is_skipped(drawn, merges) if self._dropout else np.zeros(len(units), bool)
+            skipped = np.zeros(len(units), bool) if drawn is None else self._is_skipped(drawn, merges)
             merges += 1
             agenda[every[skipped], place[skipped]] = NO_MERGE
-            at, place, best = every[~skipped], place[~skipped], best[~skipped]
+            at = every
+            if skipped.any():
+                at, place, best = every[~skipped], place[~skipped], best[~skipped]
             behind = columns[:-1] > place[:, None]
             for table, filler in ((rows, -1), (agenda, NO_MERGE)):
-                some = table[at]
+                some = table if at is every else table[at]
                 some[:, :-1] = np.where(behind, some[:, 1:], some[:, :-1])
                 some[:, -1] = filler
-                table[at] = some
+                if at is not every:
+                    table[at] = some
             rows[at, place] = best
             before, after = place > 0, rows[at, np.minimum(place + 1, width - 1)]
-            agenda[at[before], place[before] - 1] = self._best(rows[at[before], place[before] - 1], best[before].astype(np.int64))
+            agenda[at[before], place[before] - 1] = self._best(rows[at[before], place[before] - 1], best[before])
             more = (place + 1 < width) & (after >= 0)
             agenda[at, place] = NO_MERGE
-            agenda[at[more], place[more]] = self._best(best[more].astype(np.int64), after[more])
-        return done
+            agenda[at[more], place[more]] = self._best(best[more], after[more])
 
     def _merge_long(self, unit: np.ndarray, drawn: np.uint64) -> list[int]:
         """The same merges for one long unit, with the agenda in a heap and the symbols in a linked list."""
