pace_pickup: sum ledger rows to stay months without a shuffle of their own

Symptom: pace_pickup shuffled 135 MB to read tables of 0.03 GB, in three steps: daily ledger rows, monthly sums, and the same monthly sums again by report key.
Evidence: On 3.3 million fact rows, the three steps wrote 86, 27 and 23 MB. Summing days inside the scan tasks left 1.73 of 1.79 million rows, so it saved next to nothing. Rows of one stay month then lay in all partitions.
Fix: Fact rows are shuffled once by a part of a resort's stay month. The daily ledger, the owner credit and the monthly sums are then made in the same tasks, and only monthly sums are shuffled by report key. A part takes a sixteenth of the profiles, so a busy resort or month does not fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 701 -> 651 s, shuffle 1.17 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 487 -> 923 MB; at 6 GB of input CPU 2354 -> 1621 s, shuffle 5.56 -> 4.79 GB, spill 1.96 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 1040 -> 844 MB; with hot keys, at 1 GB of input CPU 688 -> 706 s, shuffle 1.10 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 436 -> 789 MB.

@@ -76,6 +76,12 @@ def credited_profile(agent: Column, company: Column, commission: Column) -> Colu
 
 
 CLASS_COLUMNS = ["rev_class", "rev_class_desc", "sub_rev_class"]
+# Column that names the rows lying together in one partition, where a plan keeps it.
+SHARD = "shard"
+
+
+def _shard_of(df: DataFrame) -> list[str]:
+    return [SHARD] if SHARD in df.columns else []
 
 
 def eligible_revenue_class(rev_class: Column, desc: Column, sub_class: Column) -> Column:
@@ -86,13 +92,24 @@ def eligible_revenue_class(rev_class: Column, desc: Column, sub_class: Column) -
             & ~sub_class.isin(list(labels.EXCLUDED_SUB_REVENUE_CLASSES)))
 
 
+def month_shard() -> Column:
+    """A sixteenth, by credited profile, of one resort's stay month.
+
+    It holds every row of the ledger groups it covers, and most rows that later
+    meet in one stay month's sum.  Taking a part of the profiles only keeps it
+    small where a resort or month is busy.
+    """
+    return F.hash(F.col("resort"), F.trunc("stay_date", "month"), F.pmod(F.hash("profile_id"), F.lit(16)))
+
+
 def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
 def build_ledgers(market_segments: DataFrame, rate_commissions: DataFrame, property_map: DataFrame,
                   *, snapshots: DataFrame | None = None, stay_stats: DataFrame | None = None,
-                  postings: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
+                  postings: DataFrame | None = None, as_of: dt.date | None = None,
+                  shard: Column | None = None) -> DataFrame:
     """Daily ledgers per credited profile, booked and actual, in one pass.
 
     * booked (``part`` NULL): room nights and revenue on the books per
@@ -106,6 +123,11 @@ def build_ledgers(market_segments: DataFrame, rate_commissions: DataFrame, prope
     Actual rows are known the day after the stay.  The sources are
     appended first, so the mapping sheets are joined, and the rows
     aggregated, once for all three.
+
+    ``shard``, an expression over the ledger's keys, brings its rows together
+    for the daily sums and stays as a column.  Later sums that keep this
+    column need no shuffle.  Daily keys rarely repeat within a scan task, so
+    summing there first, as Spark does without it, saves little.
     """
     def shape(df: DataFrame, ledger: str, part: int | None, business_date: Column, stay_date: Column,
               market_code: Column, own_group: Column, classes: list[Column], rooms: Column,
@@ -145,9 +167,11 @@ def build_ledgers(market_segments: DataFrame, rate_commissions: DataFrame, prope
         "ledger", "part", "business_date", "resort", "stay_date", "server",
         credited_profile(F.col("agent_id"), F.col("company_id"), F.col("_commission")).alias("profile_id"),
         group.alias("market_group"), *CLASS_COLUMNS, "rooms", "amount")
+    if shard is not None:
+        keyed = keyed.repartition(shard).withColumn(SHARD, shard)
     eligible = eligible_revenue_class(*[F.col(c) for c in CLASS_COLUMNS])
     part = F.col("part")
-    return (keyed.groupBy("ledger", "part", *LEDGER_KEYS, *CLASS_COLUMNS)
+    return (keyed.groupBy("ledger", "part", *LEDGER_KEYS, *CLASS_COLUMNS, *_shard_of(keyed))
             .agg(F.when(part == 2, F.lit(0).cast("bigint")).otherwise(F.sum("rooms")).alias("rns"),
                  F.when(part == 1, F.lit(0).cast(MONEY_SUM))
                   .when(part == 2, F.when(eligible, F.sum("amount").cast(MONEY_SUM)))
@@ -187,7 +211,8 @@ def build_owner_credit(ledgers: DataFrame, profile_owners: DataFrame, aggregate:
     owner 2, when a second sales group exists, times ratio 2.  Measures stay
     exact decimals (``CREDITED``).  ``ledgers`` has a ``ledger`` column
     (booked or actual).  With ``aggregate`` False the credited rows are
-    returned unsummed, for callers that aggregate them further anyway.
+    returned unsummed, for callers that aggregate them further anyway, and
+    keep the ledger's shard.
     """
     rows = ledgers.filter(~F.coalesce((F.col("rns") == 0) & (F.col("total_rev") == 0), F.lit(False)))
 
@@ -226,11 +251,12 @@ def build_owner_credit(ledgers: DataFrame, profile_owners: DataFrame, aggregate:
     second_group = pick("sg2")
     second = F.when(second_group.isNotNull(), owner(second_group, pick("sic2"), pick("r2")))
     owners = F.filter(F.array(first, second), lambda o: o.isNotNull())
+    shard = _shard_of(ledgers)
     credited = (joined
-                .select("ledger", "business_date", "resort", "stay_date",
+                .select("ledger", "business_date", "resort", "stay_date", *shard,
                         F.coalesce(F.col("_p_master_account"), F.lit(labels.NO_ACCOUNT)).alias("account"),
                         F.explode(owners).alias("_owner"))
-                .select("ledger", "business_date", "resort", "stay_date", "account",
+                .select("ledger", "business_date", "resort", "stay_date", *shard, "account",
                         "_owner.sale_group", "_owner.sic", "_owner.rns", "_owner.total_rev"))
     if not aggregate:
         return credited
@@ -252,7 +278,7 @@ def credited_ledgers(sources: dict[str, DataFrame], params: PaceParams,
     ledgers = build_ledgers(sources["market_segments"], sources["rate_commissions"],
                             sources["property_map"], snapshots=snapshots,
                             stay_stats=sources["stay_stats"], postings=sources["ledger_postings"],
-                            as_of=params.as_of)
+                            as_of=params.as_of, shard=None if aggregate else month_shard())
     return build_owner_credit(ledgers, sources["profile_owners"], aggregate)
 
 
@@ -281,7 +307,7 @@ def build_lens_positions(credit: DataFrame, params: PaceParams, lenses: list[Len
         credit.filter(F.col("resort").isNotNull()),
         business_dates=business_dates or params.business_dates,
         stay_start=params.stay_start, stay_end=params.stay_end, lenses=lenses,
-        keys=REPORT_KEYS, measures=["rns", "total_rev"])
+        keys=REPORT_KEYS, measures=["rns", "total_rev"], within=_shard_of(credit))
 
 
 PACE_KEYS = ["business_date", "year", "month", *REPORT_KEYS]

@@ -11,6 +11,7 @@ from paceworks.operators.lenses import (CURRENT, DAY_AGO, LAST_YEAR, MONTH_START
                                         add_months, lens_positions)
 from paceworks.plans import pace
 from paceworks.plans.params import PaceParams
+from paceworks.sources.schemas import SCHEMAS
 
 D = dt.date
 SCHEMA = "ledger string, business_date date, stay_date date, resort string, rns decimal(38,10), total_rev decimal(38,10)"
@@ -129,3 +130,43 @@ def test_credit_split_and_repeated_mapping(spark):
                                     None, None, None, None, None, None) for s in ("X", "Y")], owner_schema)
     out = pace.build_owner_credit(_booked(booked), twice).collect()
     assert [r["total_rev"] for r in out] == [Decimal(200)]
+
+
+def _odd_sources(spark):
+    """Snapshots with missing keys, a repeated row, and revenue that cancels within a day or over two."""
+    known, first, second = D(2025, 6, 15), D(2025, 7, 1), D(2025, 7, 2)
+    rows = [
+        (known, first, "R1", "M", "C", 7, None, 1, Decimal(10)),
+        (known, first, "R1", "M", "C", 7, None, 1, Decimal(10)),
+        (known, second, "R1", None, None, None, None, 2, Decimal(5)),
+        (known, first, None, "M", "C", 7, None, 1, Decimal(3)),
+        (known, first, "R2", "M", "C", 7, None, 0, Decimal(4)),
+        (known, first, "R2", "M", "C", 7, None, 0, Decimal(-4)),
+        (known, first, "R3", "M", "C", 7, None, 0, Decimal(4)),
+        (known, second, "R3", "M", "C", 7, None, 0, Decimal(-4)),
+        (known, first, "R4", "M", "C", 8, None, None, None),
+    ]
+    properties = [("R1", "S1"), ("R1", "S2"), ("R2", "S1"), ("R3", None)]
+    owners = [("S1", 7, "A"), ("S2", 7, "B")]
+
+    def table(name, columns, rows):
+        stated = [dict(zip(columns, row)) for row in rows]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in SCHEMAS[name].fields) for row in stated], SCHEMAS[name])
+
+    return {
+        "booked_snapshots": table("booked_snapshots", ["business_date", "considered_date", "resort", "market_code", "rate_code",
+                                                       "agent_id", "company_id", "stay_rooms", "total_revenue"], rows),
+        "stay_stats": table("stay_stats", [], []), "ledger_postings": table("ledger_postings", [], []),
+        "market_segments": table("market_segments", [], []), "rate_commissions": table("rate_commissions", [], []),
+        "property_map": table("property_map", ["property_code", "opera_server"], properties),
+        "profile_owners": table("profile_owners", ["server", "profile_id", "master_account"], owners)}
+
+
+def test_positions_of_odd_rows(spark):
+    params = PaceParams(lookback_days=0)
+    credit = pace.credited_ledgers(_odd_sources(spark), params, aggregate=False)
+    got = {(r["resort"], r["account"]): (r["rns"], r["total_rev"])
+           for r in pace.build_position(pace.build_lens_positions(credit, params, [CURRENT])).collect()}
+    # R1 has two servers, so its rows count once for each.  R2 has nothing on its only day; R3's days differ from 0.
+    assert got == {("R1", "A"): (2, 20), ("R1", "B"): (2, 20), ("R1", "NO PROFILE"): (4, 10),
+                   ("R3", "NO PROFILE"): (0, 0), ("R4", "NO PROFILE"): (None, None)}

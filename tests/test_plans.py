@@ -44,6 +44,17 @@ def test_pace_facts_scanned_once_with_pushed_filters(spark, job):
     assert "LessThan(trx_date" in scans["ledger_postings"][0]
 
 
+def _fact_shuffles(text: str) -> int:
+    """Shuffles by key, less the one that lists the property sheet's servers once."""
+    return sum(line.startswith("Arguments: hashpartitioning(") and "_prop_code" not in line
+               for line in text.splitlines())
+
+
+@pytest.mark.parametrize("job", [pace.pace_pickup, pace.pace_position, pace.pace_last_year])
+def test_pace_facts_are_shuffled_for_days_and_for_months_only(spark, job):
+    assert _fact_shuffles(plan_text(job(spark, data_dir("sf0.01")))) == 2
+
+
 JOBS = [pace.pace_position, pace.pace_pickup, pace.ledger_owner_credit, pace.sales_pace_report,
         pace.budget_run_rate, hotel.hotel_order_guests, hotel.nights_by_rate_plan_month,
         hotel.crs_markup_totals, orders.order_payments_report, orders.order_item_counts,
