ledger_owner_credit: one shuffle for the daily ledger and its credit

Symptom: ledger_owner_credit shuffled 267 MB to read tables of 0.03 GB.
Evidence: 3.24 million daily ledger rows were shuffled by all their keys (156 MB), then 2.28 million credited rows again by account and owner (111 MB), although a row never leaves its resort, business date and stay date.
Fix: Fact rows are shuffled by resort, business date and stay date. The daily ledger and the credited sums are both made there. One such day holds no more than the property can sell, however long the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 586 s, shuffle 2.48 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 571 -> 1074 MB; at 6 GB of input CPU 3676 -> 2107 s, shuffle 12.90 -> 8.08 GB, spill 4.48 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 48 -> 17 s, peak JVM execution memory of a task 1040 -> 739 MB; with hot keys, at 1 GB of input CPU 648 -> 578 s, shuffle 2.40 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 571 -> 1007 MB.

@@ -92,6 +92,11 @@ def eligible_revenue_class(rev_class: Column, desc: Column, sub_class: Column) -
             & ~sub_class.isin(list(labels.EXCLUDED_SUB_REVENUE_CLASSES)))
 
 
+def day_shard() -> Column:
+    """One resort's stay day as known on one business date: what its size lets it hold, however long the history."""
+    return F.hash("business_date", "resort", "stay_date")
+
+
 def month_shard() -> Column:
     """A sixteenth, by credited profile, of one resort's stay month.
 
@@ -210,7 +215,8 @@ def build_owner_credit(ledgers: DataFrame, profile_owners: DataFrame, aggregate:
     yields a copy.  Owner 1 gets the measures times ratio 1 (default 1);
     owner 2, when a second sales group exists, times ratio 2.  Measures stay
     exact decimals (``CREDITED``).  ``ledgers`` has a ``ledger`` column
-    (booked or actual).  With ``aggregate`` False the credited rows are
+    (booked or actual), and where it has a shard to be summed within, that
+    follows from business date, resort and stay date.  With ``aggregate`` False the credited rows are
     returned unsummed, for callers that aggregate them further anyway, and
     keep the ledger's shard.
     """
@@ -260,9 +266,10 @@ def build_owner_credit(ledgers: DataFrame, profile_owners: DataFrame, aggregate:
                         "_owner.sale_group", "_owner.sic", "_owner.rns", "_owner.total_rev"))
     if not aggregate:
         return credited
-    return (credited.groupBy("ledger", "business_date", "resort", "stay_date", "account", "sale_group", "sic")
+    return (credited.groupBy("ledger", "business_date", "resort", "stay_date", "account", "sale_group", "sic", *shard)
             .agg(F.sum("rns").cast(CREDITED).alias("rns"),
-                 F.sum("total_rev").cast(CREDITED).alias("total_rev")))
+                 F.sum("total_rev").cast(CREDITED).alias("total_rev"))
+            .drop(*shard))
 
 
 def credited_ledgers(sources: dict[str, DataFrame], params: PaceParams,
@@ -278,7 +285,7 @@ def credited_ledgers(sources: dict[str, DataFrame], params: PaceParams,
     ledgers = build_ledgers(sources["market_segments"], sources["rate_commissions"],
                             sources["property_map"], snapshots=snapshots,
                             stay_stats=sources["stay_stats"], postings=sources["ledger_postings"],
-                            as_of=params.as_of, shard=None if aggregate else month_shard())
+                            as_of=params.as_of, shard=day_shard() if aggregate else month_shard())
     return build_owner_credit(ledgers, sources["profile_owners"], aggregate)
 
 

@@ -170,3 +170,13 @@ def test_positions_of_odd_rows(spark):
     # R1 has two servers, so its rows count once for each.  R2 has nothing on its only day; R3's days differ from 0.
     assert got == {("R1", "A"): (2, 20), ("R1", "B"): (2, 20), ("R1", "NO PROFILE"): (4, 10),
                    ("R3", "NO PROFILE"): (0, 0), ("R4", "NO PROFILE"): (None, None)}
+
+
+def test_credited_ledger_of_odd_rows(spark):
+    out = pace.credited_ledgers(_odd_sources(spark), PaceParams()).collect()
+    first, second = D(2025, 7, 1), D(2025, 7, 2)
+    assert sorted((r["resort"] or "", r["stay_date"], r["account"], r["rns"], r["total_rev"]) for r in out if r["rns"] is not None) == [
+        ("", first, "NO PROFILE", 1, 3), ("R1", first, "A", 2, 20), ("R1", first, "B", 2, 20), ("R1", second, "NO PROFILE", 4, 10),
+        ("R3", first, "NO PROFILE", 0, 4), ("R3", second, "NO PROFILE", 0, -4)]
+    assert [(r["resort"], r["total_rev"]) for r in out if r["rns"] is None] == [("R4", None)]
+    assert "shard" not in out[0]

@@ -55,6 +55,10 @@ def test_pace_facts_are_shuffled_for_days_and_for_months_only(spark, job):
     assert _fact_shuffles(plan_text(job(spark, data_dir("sf0.01")))) == 2
 
 
+def test_credited_ledger_is_shuffled_once(spark):
+    assert _fact_shuffles(plan_text(pace.ledger_owner_credit(spark, data_dir("sf0.01")))) == 1
+
+
 JOBS = [pace.pace_position, pace.pace_pickup, pace.ledger_owner_credit, pace.sales_pace_report,
         pace.budget_run_rate, hotel.hotel_order_guests, hotel.nights_by_rate_plan_month,
         hotel.crs_markup_totals, orders.order_payments_report, orders.order_item_counts,
