@@ -59,6 +59,13 @@ def test_credited_ledger_is_shuffled_once(spark):
     assert _fact_shuffles(plan_text(pace.ledger_owner_credit(spark, data_dir("sf0.01")))) == 1
 
 
+def test_servers_are_not_shuffled_with_the_fact_rows(spark):
+    lines = plan_text(pace.pace_position(spark, data_dir("sf0.01"))).splitlines()
+    shuffled = [before for before, line in zip(lines, lines[1:])
+                if line.startswith("Arguments: hashpartitioning(") and "_prop_code" not in line]
+    assert shuffled and not any("server#" in columns for columns in shuffled)
+
+
 JOBS = [pace.pace_position, pace.pace_pickup, pace.ledger_owner_credit, pace.sales_pace_report,
         pace.budget_run_rate, hotel.hotel_order_guests, hotel.nights_by_rate_plan_month,
         hotel.crs_markup_totals, orders.order_payments_report, orders.order_item_counts,
